@@ -27,14 +27,25 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``."""
+    """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
+
+    When the setting is absent on a local session (tests, a laptop), a fresh temporary
+    folder is set in its place; on a cluster the setting is required.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs keep tables and stream checkpoints there"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; jobs keep tables and stream checkpoints there"
+            )
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="lotwatch-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
