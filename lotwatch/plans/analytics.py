@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lotwatch.functions import columns as C
 from lotwatch.operators.latest import SERIES_KEY
 from lotwatch.plans.reports import with_default_area
-from lotwatch.plans.staging import staging_from_tables
+from lotwatch.plans.staging import staging_from_tables, with_staging
 from lotwatch.sources.tables import read_table
 
 QUANTILES = [0.1, 0.5, 0.9]
@@ -177,3 +177,17 @@ def availability_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return forecast(
         read_table(spark, tables_dir, "forecast_requests"), staging_from_tables(spark, tables_dir)
     )
+
+
+# Reference DuckDB SQL of the exactly stated analysis.
+ANOMALOUS_READINGS_SQL = with_staging("""
+, profile AS (
+  SELECT CarParkID, LotType, hour_of_day, avg(AvailableLots) AS profile_mean,
+         stddev_samp(AvailableLots) AS profile_std
+  FROM staging GROUP BY CarParkID, LotType, hour_of_day)
+SELECT s.event_id, s.CarParkID, s.LotType, s.event_time, s.hour_of_day, s.AvailableLots,
+       p.profile_mean, p.profile_std, (s.AvailableLots - p.profile_mean) / p.profile_std AS z_score
+FROM staging s JOIN profile p ON s.CarParkID = p.CarParkID
+  AND s.LotType IS NOT DISTINCT FROM p.LotType AND s.hour_of_day = p.hour_of_day
+WHERE s.AvailableLots IS NOT NULL AND p.profile_std IS NOT NULL AND p.profile_std > 0
+  AND abs(s.AvailableLots - p.profile_mean) > 3 * p.profile_std""")

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwatch.functions import columns as C
-from lotwatch.plans.marts import LATEST_COLUMNS, availability_fact, latest_availability
-from lotwatch.plans.reports import site_hour_profile, with_default_area
-from lotwatch.plans.staging import STAGING_COLUMNS, staging_from_tables
+from lotwatch.plans.marts import availability_fact, latest_availability
+from lotwatch.plans.reports import SITE_HOUR_PROFILE_CTE, site_hour_profile, with_default_area
+from lotwatch.plans.staging import STAGING_COLUMNS, staging_from_tables, with_staging
 from lotwatch.sources.tables import read_table
 
 # The selection the dashboard opens with.
@@ -211,4 +211,72 @@ def current_vs_typical_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_vs_typical(staging_from_tables(spark, tables_dir))
 
 
-__all__ = ["LATEST_COLUMNS"]
+
+# Reference DuckDB SQL of the dashboard queries, built on the reference staging statement.
+_SELECTION_CTE = """, selected AS (
+  SELECT * REPLACE (coalesce(Area, 'Not Specified') AS Area) FROM staging
+  WHERE Agency IN ('CPA') AND coalesce(Area, 'Not Specified') IN ('Northgate', 'Not Specified')
+    AND lot_type_description IN ('Car', 'Motorcycle'))"""
+
+_KPI_SELECT = """SELECT max(event_time) AS last_update, count(DISTINCT CarParkID) AS num_carparks,
+       count(*) AS data_points, avg(AvailableLots) AS avg_available_lots FROM {source}"""
+
+_LATEST_CTE = """, latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY CarParkID, LotType ORDER BY event_time DESC) AS rn
+    FROM staging) WHERE rn = 1)"""
+
+DASHBOARD_SELECTION_SQL = with_staging(_SELECTION_CTE + " SELECT * FROM selected")
+
+KPI_CARDS_SQL = with_staging(_KPI_SELECT.format(source="staging"))
+
+FILTERED_KPI_CARDS_SQL = with_staging(_SELECTION_CTE + " " + _KPI_SELECT.format(source="selected"))
+
+AVAILABILITY_MAP_SQL = with_staging(_LATEST_CTE + """
+SELECT CarParkID, Development, Latitude, Longitude, LotType, lot_type_description,
+       AvailableLots AS current_available_lots, event_time
+FROM latest WHERE Latitude IS NOT NULL AND Longitude IS NOT NULL""")
+
+AVAILABILITY_BY_AREA_SQL = with_staging("""
+SELECT coalesce(Area, 'Not Specified') AS Area, avg(AvailableLots) AS avg_available_lots,
+       count(*) AS data_points
+FROM staging GROUP BY 1""")
+
+DAILY_CYCLE_SQL = with_staging("""
+SELECT hour_of_day, avg(AvailableLots) AS avg_available_lots, count(*) AS data_points
+FROM staging GROUP BY 1""")
+
+AVAILABILITY_BY_CATEGORY_SQL = with_staging("""
+SELECT time_category, avg(AvailableLots) AS avg_available_lots, count(*) AS data_points
+FROM staging GROUP BY 1""")
+
+AREA_HOUR_HEATMAP_SQL = with_staging(
+    "SELECT coalesce(Area, 'Not Specified') AS Area, "
+    + ", ".join(
+        f"avg(AvailableLots) FILTER (WHERE hour_of_day = {h}) AS h{h:02d}" for h in HOURS
+    )
+    + " FROM staging GROUP BY 1"
+)
+
+MOST_CROWDED_SQL = with_staging("""
+SELECT Development, avg(AvailableLots) AS avg_available_lots, count(*) AS data_points
+FROM staging WHERE Development IS NOT NULL
+GROUP BY Development HAVING avg(AvailableLots) IS NOT NULL
+ORDER BY avg_available_lots, Development LIMIT 10""")
+
+EXPECTED_AVAILABILITY_SQL = with_staging(SITE_HOUR_PROFILE_CTE + """
+, asked AS (
+  SELECT request_id, CarParkID, target_time,
+         CAST(hour(timezone('UTC', target_time) + INTERVAL 8 HOUR) AS BIGINT) AS hour_of_day
+  FROM forecast_requests)
+SELECT a.request_id, a.CarParkID, a.target_time, a.hour_of_day,
+       p.avg_available_lots AS expected_available_lots, p.std_dev_available_lots, p.data_points
+FROM asked a LEFT JOIN profile p ON a.CarParkID = p.CarParkID AND a.hour_of_day = p.hour_of_day""")
+
+CURRENT_VS_TYPICAL_SQL = with_staging(SITE_HOUR_PROFILE_CTE + _LATEST_CTE + """
+SELECT l.CarParkID, l.LotType, l.event_time, l.hour_of_day, l.AvailableLots,
+       p.avg_available_lots AS typical_available_lots, p.std_dev_available_lots, p.data_points,
+       l.AvailableLots - p.avg_available_lots AS deviation,
+       CASE WHEN p.std_dev_available_lots IS NOT NULL AND p.std_dev_available_lots <> 0
+            THEN (l.AvailableLots - p.avg_available_lots) / p.std_dev_available_lots END AS z_score
+FROM latest l LEFT JOIN profile p ON l.CarParkID = p.CarParkID AND l.hour_of_day = p.hour_of_day""")

@@ -91,3 +91,14 @@ def message_partition_audit_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 def arrival_delay_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return arrival_delay_profile(late_arrival_flags(_decoded_messages(spark, tables_dir)))
+
+
+# Reference DuckDB SQL of the manifest queries.
+PENDING_LAKE_FILES_SQL = """
+SELECT DISTINCT file_path AS path FROM lake_lines
+WHERE file_path LIKE '%.json' AND file_path NOT IN (SELECT path FROM processed_files)"""
+
+PROCESSED_MANIFEST_REFRESH_SQL = """
+SELECT path FROM processed_files
+UNION
+SELECT DISTINCT file_path FROM lake_lines WHERE file_path LIKE '%.json'"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lotwatch.functions import columns as C
 from lotwatch.operators.latest import latest_per_key
-from lotwatch.plans.staging import staging_from_tables
+from lotwatch.plans.staging import staging_from_tables, with_staging
 
 DIMENSION_COLUMNS = [
     "carpark_lot_key",
@@ -100,3 +100,26 @@ def one_row_per_site(dimension: DataFrame) -> DataFrame:
         F.col("_pick.Area").alias("Area"),
         F.col("_pick.Development").alias("Development"),
     )
+
+
+# Reference DuckDB SQL of the marts, built on the reference staging statement.
+LATEST_ROWS_CTE = """, latest AS (
+  SELECT *, row_number() OVER (PARTITION BY CarParkID, LotType ORDER BY event_time DESC) AS rn
+  FROM staging)"""
+
+DIMENSION_SQL = with_staging(LATEST_ROWS_CTE + """
+SELECT md5(concat_ws('-', coalesce(CarParkID, '_dbt_utils_surrogate_key_null_'),
+                          coalesce(LotType, '_dbt_utils_surrogate_key_null_'))) AS carpark_lot_key,
+       CarParkID, Area, Development, Location, Latitude, Longitude, LotType,
+       lot_type_description, Agency
+FROM latest WHERE rn = 1""")
+
+FACT_SQL = with_staging("""
+SELECT event_id, CarParkID, event_time, event_date, hour_of_day, day_of_week, AvailableLots,
+       LotType, lot_type_description, time_category, ingestion_time, processing_time
+FROM staging""")
+
+LATEST_AVAILABILITY_SQL = with_staging(LATEST_ROWS_CTE + """
+SELECT CarParkID, LotType, lot_type_description, Area, Development, event_time, event_date,
+       hour_of_day, time_category, AvailableLots
+FROM latest WHERE rn = 1""")

@@ -11,7 +11,7 @@ from lotwatch.functions import columns as C
 from lotwatch.operators.latest import DEDUPE_ORDER, OBSERVATION_KEY, SERIES_KEY
 from lotwatch.plans.marts import availability_fact, site_dimension
 from lotwatch.plans.reports import hourly_trends, time_category_report, utilization
-from lotwatch.plans.staging import staging_from_tables
+from lotwatch.plans.staging import staging_from_tables, with_staging
 from lotwatch.schemas import LOT_TYPES, RAW_COLUMNS
 from lotwatch.sources.tables import read_raw, read_table
 
@@ -312,3 +312,132 @@ def daily_raw_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stale_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stale_series(staging_from_tables(spark, tables_dir))
+
+
+# Reference DuckDB SQL of the checks and audits.
+_FACT_DIM_CTE = """, dim AS (
+  SELECT md5(concat_ws('-', coalesce(CarParkID, '_dbt_utils_surrogate_key_null_'),
+                            coalesce(LotType, '_dbt_utils_surrogate_key_null_'))) AS carpark_lot_key,
+         * FROM (
+    SELECT *, row_number() OVER (PARTITION BY CarParkID, LotType ORDER BY event_time DESC) AS rn
+    FROM staging) WHERE rn = 1
+), fact AS (SELECT * FROM staging)"""
+
+MODEL_KEY_TESTS_SQL = with_staging(_FACT_DIM_CTE + """
+SELECT 'unique' AS test, 'dimension' AS relation, 'carpark_lot_key' AS column_name,
+       carpark_lot_key AS key_value, count(*) AS failing_rows
+FROM dim WHERE carpark_lot_key IS NOT NULL GROUP BY carpark_lot_key HAVING count(*) > 1
+UNION ALL
+SELECT 'not_null', 'dimension', 'carpark_lot_key', NULL, count(*) FROM dim
+WHERE carpark_lot_key IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'unique', 'fact', 'event_id', event_id, count(*)
+FROM fact WHERE event_id IS NOT NULL GROUP BY event_id HAVING count(*) > 1
+UNION ALL
+SELECT 'not_null', 'fact', 'event_id', NULL, count(*) FROM fact
+WHERE event_id IS NULL HAVING count(*) > 0""")
+
+LOT_TYPE_VALUE_CHECK_SQL = with_staging("""
+SELECT event_id, CarParkID, event_time, LotType FROM staging
+WHERE LotType IS NOT NULL AND LotType NOT IN ('C', 'H', 'M', 'Y')""")
+
+RELATIONSHIP_CHECK_SQL = with_staging(_FACT_DIM_CTE + """
+SELECT f.event_id, f.CarParkID, f.LotType FROM fact f
+WHERE NOT EXISTS (SELECT 1 FROM dim d WHERE d.CarParkID IS NOT DISTINCT FROM f.CarParkID
+                  AND d.LotType IS NOT DISTINCT FROM f.LotType)""")
+
+CAPACITY_CHECK_SQL = """
+WITH cap AS (SELECT DISTINCT CarParkID, LotType, capacity FROM lot_capacity),
+joined AS (
+  SELECT r."timestamp", r.CarParkID, r.LotType, r.AvailableLots, c.capacity,
+         CASE WHEN r.AvailableLots < 0 THEN 'negative'
+              WHEN c.capacity IS NOT NULL AND r.AvailableLots > c.capacity THEN 'above_capacity'
+         END AS reason
+  FROM carpark_raw r LEFT JOIN cap c ON r.CarParkID = c.CarParkID AND r.LotType = c.LotType)
+SELECT * FROM joined WHERE reason IS NOT NULL"""
+
+COMPLETENESS_GAPS_SQL = with_staging("""
+, pairs AS (
+  SELECT CarParkID, LotType,
+         lag(event_time) OVER (PARTITION BY CarParkID, LotType ORDER BY event_time) AS gap_start,
+         event_time AS gap_end
+  FROM staging)
+SELECT CarParkID, LotType, gap_start, gap_end,
+       (epoch_us(gap_end) - epoch_us(gap_start)) / 1000000.0 AS gap_seconds
+FROM pairs
+WHERE gap_start IS NOT NULL AND (epoch_us(gap_end) - epoch_us(gap_start)) / 1000000.0 > 450""")
+
+_RECONCILIATION_TOTALS = """
+, totals AS (
+  SELECT 'hourly_trends' AS report, sum(n) AS data_points_total FROM (
+    SELECT count(*) AS n FROM staging
+    GROUP BY hour_of_day, coalesce(Area, 'Not Specified'), lot_type_description)
+  UNION ALL
+  SELECT 'time_category', sum(n) FROM (
+    SELECT count(*) AS n FROM staging
+    GROUP BY time_category, coalesce(Area, 'Not Specified'), lot_type_description)
+  UNION ALL
+  SELECT 'utilization', sum(n) FROM (
+    SELECT count(*) AS n FROM staging
+    GROUP BY CarParkID, coalesce(Area, 'Not Specified'), Development, Latitude, Longitude,
+             LotType, lot_type_description, Agency))"""
+
+REPORT_RECONCILIATION_SQL = with_staging(_RECONCILIATION_TOTALS + """
+SELECT report, CAST(data_points_total AS BIGINT) AS data_points_total,
+       (SELECT count(*) FROM staging) AS fact_rows
+FROM totals WHERE data_points_total <> (SELECT count(*) FROM staging)""")
+
+DUPLICATE_AUDIT_SQL = """
+WITH r AS (SELECT * FROM carpark_raw WHERE CarParkID IS NOT NULL),
+ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY CarParkID, "timestamp", LotType
+    ORDER BY ingestion_time DESC NULLS LAST, processing_time DESC NULLS LAST,
+             AvailableLots DESC NULLS LAST, Area DESC NULLS LAST, Development DESC NULLS LAST,
+             Location DESC NULLS LAST, Latitude DESC NULLS LAST, Longitude DESC NULLS LAST,
+             Agency DESC NULLS LAST) AS rn
+  FROM r),
+stats AS (
+  SELECT CarParkID, "timestamp", LotType, count(*) AS copies,
+         count(DISTINCT AvailableLots) + max(CASE WHEN AvailableLots IS NULL THEN 1 ELSE 0 END)
+           AS distinct_lots,
+         max(ingestion_time) AS latest_ingestion
+  FROM r GROUP BY CarParkID, "timestamp", LotType HAVING count(*) > 1),
+whole AS (
+  SELECT CarParkID, "timestamp", LotType, count(*) AS distinct_rows
+  FROM (SELECT DISTINCT * FROM r) GROUP BY CarParkID, "timestamp", LotType)
+SELECT s.CarParkID, s."timestamp", s.LotType, s.copies, w.distinct_rows,
+       CAST(s.distinct_lots AS BIGINT) AS distinct_lots, k.AvailableLots AS kept_lots,
+       s.latest_ingestion
+FROM stats s
+JOIN whole w ON w.CarParkID = s.CarParkID AND w."timestamp" = s."timestamp"
+  AND w.LotType IS NOT DISTINCT FROM s.LotType
+JOIN ranked k ON k.rn = 1 AND k.CarParkID = s.CarParkID AND k."timestamp" = s."timestamp"
+  AND k.LotType IS NOT DISTINCT FROM s.LotType"""
+
+RENAMED_CARPARKS_SQL = with_staging("""
+, names AS (
+  SELECT CarParkID, Development, min(event_time) AS first_seen, max(event_time) AS last_seen,
+         count(*) AS readings
+  FROM staging WHERE Development IS NOT NULL GROUP BY CarParkID, Development)
+SELECT * FROM names
+WHERE CarParkID IN (SELECT CarParkID FROM names GROUP BY CarParkID HAVING count(*) >= 2)""")
+
+DAILY_RAW_QUALITY_SQL = """
+WITH r AS (SELECT *, CAST(timezone('UTC', "timestamp") AS DATE) AS utc_date FROM carpark_raw),
+d AS (SELECT utc_date, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM r) GROUP BY utc_date)
+SELECT r.utc_date, count(*) AS rows, any_value(d.distinct_rows) AS distinct_rows,
+       count(*) FILTER (WHERE CarParkID IS NULL) AS null_ids,
+       count(*) FILTER (WHERE AvailableLots IS NULL) AS null_lots,
+       count(*) FILTER (WHERE AvailableLots < 0) AS negative_lots,
+       count(*) FILTER (WHERE ingestion_time > "timestamp" + INTERVAL 1 HOUR) AS late_rows,
+       count(DISTINCT CarParkID) AS carparks
+FROM r JOIN d ON r.utc_date = d.utc_date GROUP BY r.utc_date"""
+
+STALE_SERIES_SQL = with_staging("""
+, last AS (SELECT CarParkID, LotType, max(event_time) AS last_seen FROM staging
+           GROUP BY CarParkID, LotType),
+feed AS (SELECT max(event_time) AS feed_last FROM staging)
+SELECT l.CarParkID, l.LotType, l.last_seen, f.feed_last,
+       (epoch_us(f.feed_last) - epoch_us(l.last_seen)) / 1000000.0 AS lag_seconds
+FROM last l, feed f WHERE l.last_seen < f.feed_last - INTERVAL 30 MINUTE""")

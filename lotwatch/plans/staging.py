@@ -88,3 +88,56 @@ def staging_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def staging_test_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return test_run_limit(staging_from_tables(spark, tables_dir))
+
+
+# Reference statement of the staging model in DuckDB SQL over a table named carpark_raw;
+# the tests compare the DataFrame plan with it.
+STAGING_SQL = r"""
+WITH ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY CarParkID, "timestamp", LotType
+    ORDER BY ingestion_time DESC NULLS LAST, processing_time DESC NULLS LAST,
+             AvailableLots DESC NULLS LAST, Area DESC NULLS LAST, Development DESC NULLS LAST,
+             Location DESC NULLS LAST, Latitude DESC NULLS LAST, Longitude DESC NULLS LAST,
+             Agency DESC NULLS LAST) AS rn
+  FROM carpark_raw
+  WHERE CarParkID IS NOT NULL
+), kept AS (
+  SELECT *, timezone('UTC', "timestamp") + INTERVAL 8 HOUR AS local_ts,
+         strftime(timezone('UTC', "timestamp"), '%Y-%m-%d %H:%M:%S.%f') AS ts_text
+  FROM ranked WHERE rn = 1
+)
+SELECT
+  md5(concat_ws('-',
+      coalesce(CarParkID, '_dbt_utils_surrogate_key_null_'),
+      coalesce(CASE WHEN ts_text LIKE '%.000000' THEN left(ts_text, 19)
+                    ELSE regexp_replace(ts_text, '000$', '') END || '+00',
+               '_dbt_utils_surrogate_key_null_'),
+      coalesce(LotType, '_dbt_utils_surrogate_key_null_'))) AS event_id,
+  CarParkID, Area, Development, Location, Latitude, Longitude,
+  CASE WHEN AvailableLots < 0 THEN 0 ELSE AvailableLots END AS AvailableLots,
+  LotType,
+  CASE LotType WHEN 'C' THEN 'Car' WHEN 'H' THEN 'Heavy Vehicle'
+       WHEN 'M' THEN 'Motorcycle' WHEN 'Y' THEN 'Motorcycle' ELSE 'Unknown' END
+    AS lot_type_description,
+  Agency,
+  "timestamp" AS event_time,
+  CAST(local_ts AS DATE) AS event_date,
+  CAST(hour(local_ts) AS BIGINT) AS hour_of_day,
+  CAST(dayofweek(local_ts) + 1 AS BIGINT) AS day_of_week,
+  ingestion_time,
+  processing_time,
+  CASE WHEN hour(local_ts) BETWEEN 7 AND 9 THEN 'Morning Peak'
+       WHEN hour(local_ts) BETWEEN 17 AND 19 THEN 'Evening Peak'
+       WHEN hour(local_ts) BETWEEN 6 AND 22 THEN 'Daytime'
+       ELSE 'Nighttime' END AS time_category
+FROM kept
+"""
+
+
+def with_staging(body: str) -> str:
+    """A DuckDB statement whose ``staging`` relation is the reference staging model."""
+    return f"WITH staging AS ({STAGING_SQL}) {body}"
+
+
+STAGING_TEST_RUN_SQL = with_staging("SELECT * FROM staging ORDER BY event_id LIMIT 100")

@@ -15,7 +15,7 @@ RECORD_COLUMNS = [name for name, _ in ENRICHED_FIELDS]
 def read_archive_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per archive file: its name and whole text (a file is one saved poll page)."""
     configure(spark)
-    files = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(path)
+    files = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
     return files.select(
         F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"),
         F.col("value").alias("content"),
