@@ -15,9 +15,14 @@ from lotwatch.schemas import ENRICHED_FIELDS, FEED_FIELDS, RAW_COLUMNS
 
 BLANK_PATTERN = r"^\s*$"
 
-# JSON types accepted for each Spark type of a record field (JSON null is always accepted).
-_INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
-_NUMBER_TYPES = _INTEGER_TYPES + ["DOUBLE", "FLOAT"]
+# JSON types accepted for each Spark type of a record field; JSON null (VOID) is always
+# accepted and a missing field has no type at all.
+_ACCEPTED_JSON_TYPES = {
+    "string": r"^(STRING|VOID)$",
+    "timestamp": r"^(STRING|VOID)$",
+    "bigint": r"^(BIGINT|INT|SMALLINT|TINYINT|VOID)$",
+    "double": r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(\d+,\d+\)|VOID)$",
+}
 
 # Outcomes of decoding one piece of text.
 OK = "ok"
@@ -25,35 +30,23 @@ BLANK = "blank"
 MALFORMED = "malformed"
 MISSING_REQUIRED = "missing_required"
 
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
+
 
 def is_blank(text: Column) -> Column:
     """Empty, white space only, or NULL."""
     return text.isNull() | text.rlike(BLANK_PATTERN)
 
 
-def _field_json_type(v: Column, name: str) -> Column:
-    return F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant"))
-
-
-def _type_ok(json_type: Column, spark_type: str) -> Column:
-    present = json_type.isNotNull() & (json_type != "VOID")
-    if spark_type == "string":
-        good = json_type == "STRING"
-    elif spark_type == "bigint":
-        good = json_type.isin(_INTEGER_TYPES)
-    elif spark_type == "double":
-        good = json_type.isin(_NUMBER_TYPES) | json_type.startswith("DECIMAL")
-    elif spark_type == "timestamp":
-        good = json_type == "STRING"
-    else:
-        raise ValueError(spark_type)
-    return ~present | good
+def _type_ok(v: Column, name: str, spark_type: str) -> Column:
+    json_type = F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant"))
+    return F.coalesce(json_type.rlike(_ACCEPTED_JSON_TYPES[spark_type]), F.lit(True))
 
 
 def _field_value(v: Column, name: str, spark_type: str) -> Column:
     if spark_type == "timestamp":
         text = F.try_variant_get(v, f"$.{name}", "string")
-        return F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")).cast("timestamp")
+        return F.try_to_timestamp(text, F.lit(TIMESTAMP_FORMAT)).cast("timestamp")
     return F.try_variant_get(v, f"$.{name}", spark_type)
 
 
@@ -63,22 +56,34 @@ def variant_record(v: Column, fields) -> tuple[Column, dict]:
     Returns ``(well_typed, values)``: ``well_typed`` is true when the value is a JSON object
     and every known field present has the right JSON type (JSON null counts as absent);
     ``values`` maps each field to its typed value, NULL when missing. Unknown fields are
-    ignored; names match exactly.
+    ignored; names match exactly. ISO text that is not a timestamp is as wrong as a number.
     """
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
-    ok = v.isNotNull() & is_object
+    ok = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
     values = {}
     for name, spark_type in fields:
-        ok = ok & _type_ok(_field_json_type(v, name), spark_type)
+        ok = ok & _type_ok(v, name, spark_type)
         value = _field_value(v, name, spark_type)
         if spark_type == "timestamp":
             text = F.try_variant_get(v, f"$.{name}", "string")
-            # ISO text that is not a timestamp is as wrong as a number would be.
             ok = ok & (text.isNull() | value.isNotNull())
         values[name] = value
     return F.coalesce(ok, F.lit(False)), values
 
 
+def checked_record(v: Column, fields) -> Column:
+    """A struct of ``_well_typed`` and every field, computed from one parsed value.
+
+    Evaluated inside a higher-order function over a one-element array, the parsed value is
+    bound once per row, however many checks and fields read it and wherever the optimizer
+    moves a filter on the result.
+    """
+    def build(x: Column) -> Column:
+        ok, values = variant_record(x, fields)
+        return F.struct(ok.alias("_well_typed"), *[values[n].alias(n) for n, _ in fields])
+
+    return F.transform(F.array(v), build).getItem(0)
+
+
 def decode_json_text(
     df: DataFrame, text_col: str, fields=ENRICHED_FIELDS, required=("CarParkID", "timestamp")
 ) -> DataFrame:
@@ -89,24 +94,28 @@ def decode_json_text(
     required field is missing or NULL, else ``ok``. All input columns are kept.
     """
     text = F.col(text_col).cast("string")
-    parsed = df.withColumn("_text", text).withColumn(
-        "_v", F.when(~is_blank(F.col("_text")), F.try_parse_json(F.col("_text")))
+    blank = is_blank(text)
+    record = checked_record(F.when(~blank, F.try_parse_json(text)), fields)
+    # Producing the decoded record through a generator keeps later filters on it above this
+    # point, so decoding runs where the input is already spread over all tasks.
+    with_record = df.select(
+        "*", F.inline(F.array(F.struct(record.alias("_record"), blank.alias("_blank"))))
     )
-    well_typed, values = variant_record(F.col("_v"), fields)
-    missing = None
+    missing = F.lit(False)
     for name in required:
-        cond = values[name].isNull()
-        missing = cond if missing is None else (missing | cond)
+        missing = missing | F.col(f"_record.{name}").isNull()
     status = (
-        F.when(is_blank(F.col("_text")), BLANK)
-        .when(~well_typed, MALFORMED)
-        .when(missing if missing is not None else F.lit(False), MISSING_REQUIRED)
+        F.when(F.col("_blank"), BLANK)
+        .when(~F.col("_record._well_typed"), MALFORMED)
+        .when(missing, MISSING_REQUIRED)
         .otherwise(OK)
     )
-    out = parsed.select(
-        "*", *[values[name].alias(name) for name, _ in fields], status.alias("decode_status")
+    out = with_record.select(
+        "*",
+        *[F.col(f"_record.{name}").alias(name) for name, _ in fields],
+        status.alias("decode_status"),
     )
-    return out.drop("_v", "_text")
+    return out.drop("_record", "_blank")
 
 
 def decode_feed_element(element: Column, fields=FEED_FIELDS) -> tuple[Column, dict]:

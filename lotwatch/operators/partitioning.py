@@ -1,0 +1,19 @@
+"""Parallelism of scans."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over all cores when it arrives in fewer partitions than that.
+
+    A table stored as a few large files with one row group each scans as a few tasks, and
+    CPU-heavy per-row work after it (JSON decoding, map-side aggregation) would use only that
+    many cores. On a cluster reading many files the scan already has enough partitions and the
+    DataFrame is returned unchanged.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch.functions.records import conform_raw
+from lotwatch.operators.partitioning import spread_input
 from lotwatch.session import configure
 
+# Tables whose rows carry per-row work heavy enough to spread over all cores.
+LARGE_TABLES = {"carpark_raw", "carpark_messages", "lake_lines", "feed_responses"}
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -14,7 +18,8 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     configure(spark)
-    return spark.read.parquet(table_path(tables_dir, name))
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return spread_input(df) if name in LARGE_TABLES else df
 
 
 def read_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
