@@ -102,3 +102,65 @@ PROCESSED_MANIFEST_REFRESH_SQL = """
 SELECT path FROM processed_files
 UNION
 SELECT DISTINCT file_path FROM lake_lines WHERE file_path LIKE '%.json'"""
+
+
+def _decode_sql(source: str, text: str) -> str:
+    """Reference DuckDB decoding of JSON text into a ``decode_status`` per row of ``source``."""
+    strings = ["CarParkID", "Area", "Development", "Location", "LotType", "Agency"]
+    checks = [f"coalesce(json_type(t, '$.{f}') IN ('VARCHAR', 'NULL'), true)" for f in strings]
+    checks.append("coalesce(json_type(t, '$.AvailableLots') IN ('BIGINT', 'UBIGINT', 'NULL'), true)")
+    checks += [
+        f"coalesce(json_type(t, '$.{f}') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'), true)"
+        for f in ("Latitude", "Longitude")
+    ]
+    checks.append("coalesce(json_type(t, '$.timestamp') IN ('VARCHAR', 'NULL'), true)")
+    checks.append(
+        "(json_extract_string(t, '$.timestamp') IS NULL OR "
+        "try_strptime(json_extract_string(t, '$.timestamp'), "
+        "['%Y-%m-%dT%H:%M:%S.%f', '%Y-%m-%dT%H:%M:%S']) IS NOT NULL)"
+    )
+    well_typed = " AND ".join(checks)
+    return f"""
+WITH src AS (SELECT *, {text} AS t FROM {source}),
+decoded AS (
+  SELECT *,
+    CASE
+      WHEN t IS NULL OR regexp_full_match(t, '\\s*') THEN 'blank'
+      WHEN NOT json_valid(t) THEN 'malformed'
+      WHEN json_type(t) <> 'OBJECT' THEN 'malformed'
+      WHEN NOT ({well_typed}) THEN 'malformed'
+      WHEN json_extract_string(t, '$.CarParkID') IS NULL
+        OR json_extract_string(t, '$.timestamp') IS NULL THEN 'missing_required'
+      ELSE 'ok'
+    END AS decode_status
+  FROM src)"""
+
+
+_MESSAGES_DECODED = _decode_sql("carpark_messages", "decode(value)")
+_LINES_DECODED = _decode_sql("(SELECT * FROM lake_lines WHERE file_path LIKE '%.json')", "line")
+
+MESSAGE_QUARANTINE_SQL = _MESSAGES_DECODED + """
+SELECT "partition", "offset", "timestamp", decode_status AS reason, t AS value_text
+FROM decoded WHERE decode_status IN ('malformed', 'missing_required')"""
+
+MESSAGE_PARTITION_AUDIT_SQL = _MESSAGES_DECODED + """
+SELECT "partition", count(*) AS messages,
+       count(*) FILTER (WHERE decode_status = 'blank') AS blank,
+       count(*) FILTER (WHERE decode_status = 'malformed') AS malformed,
+       count(*) FILTER (WHERE decode_status = 'missing_required') AS missing_required,
+       count(*) FILTER (WHERE decode_status = 'ok') AS accepted,
+       min("offset") AS first_offset, max("offset") AS last_offset,
+       min("timestamp") AS first_time, max("timestamp") AS last_time
+FROM decoded GROUP BY "partition\""""
+
+LAKE_LINE_QUARANTINE_SQL = _LINES_DECODED + """
+SELECT file_path, line_number, decode_status AS reason, line
+FROM decoded WHERE decode_status IN ('malformed', 'missing_required')"""
+
+LAKE_LOAD_AUDIT_SQL = _LINES_DECODED + """
+SELECT file_path, count(*) AS lines,
+       count(*) FILTER (WHERE decode_status = 'blank') AS blank_lines,
+       count(*) FILTER (WHERE decode_status IN ('ok', 'missing_required')) AS valid_lines,
+       count(*) FILTER (WHERE decode_status = 'malformed') AS malformed_lines,
+       count(*) FILTER (WHERE decode_status IN ('ok', 'missing_required')) = 0 AS no_valid_line
+FROM decoded GROUP BY file_path"""

@@ -47,4 +47,8 @@ def oracle_queries() -> dict[str, str]:
         "anomalous_readings": analytics.ANOMALOUS_READINGS_SQL,
         "pending_lake_files": ingest_jobs.PENDING_LAKE_FILES_SQL,
         "processed_manifest_refresh": ingest_jobs.PROCESSED_MANIFEST_REFRESH_SQL,
+        "message_quarantine": ingest_jobs.MESSAGE_QUARANTINE_SQL,
+        "message_partition_audit": ingest_jobs.MESSAGE_PARTITION_AUDIT_SQL,
+        "lake_line_quarantine": ingest_jobs.LAKE_LINE_QUARANTINE_SQL,
+        "lake_load_audit": ingest_jobs.LAKE_LOAD_AUDIT_SQL,
     }
