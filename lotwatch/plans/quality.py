@@ -13,6 +13,7 @@ from lotwatch.plans.marts import availability_fact, site_dimension
 from lotwatch.plans.reports import hourly_trends, time_category_report, utilization
 from lotwatch.plans.staging import staging_from_tables, with_staging
 from lotwatch.schemas import LOT_TYPES, RAW_COLUMNS
+from lotwatch.session import shared_root
 from lotwatch.sources.tables import read_raw, read_table
 
 KEY_TEST_COLUMNS = ["test", "relation", "column_name", "key_value", "failing_rows"]
@@ -291,8 +292,15 @@ def report_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def quality_suite_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All checks over one staging build, checkpointed to the shared folder.
+
+    Nine checks read staging; the checkpoint deduplicates the raw table once and cuts the
+    lineage, so a lost executor recomputes from the checkpoint rather than from raw.
+    """
+    shared_root(spark)
+    staged = staging_from_tables(spark, tables_dir).checkpoint()
     return quality_suite(
-        staging_from_tables(spark, tables_dir),
+        staged,
         read_raw(spark, tables_dir),
         read_table(spark, tables_dir, "lot_capacity"),
     )
