@@ -161,6 +161,36 @@ def forecast(
     )
 
 
+def forecast_backtest(staged: DataFrame, holdout_days: int = 7) -> DataFrame:
+    """Held-out error of the forecast per car park and lot type.
+
+    The last ``holdout_days`` of the history (up to its newest reading) are held out; the model
+    is fitted on the readings before, and every held-out reading with a value is forecast at its
+    own instant. Per series: held-out readings, mean absolute error of the forecast, and of the
+    series' training mean as a baseline.
+    """
+    newest = staged.select(F.max("event_time")).scalar()
+    cutoff = newest - F.make_interval(days=F.lit(holdout_days))
+    train = staged.filter(F.col("event_time") < cutoff)
+    held = staged.filter((F.col("event_time") >= cutoff) & F.col("AvailableLots").isNotNull())
+    requests = held.select(
+        F.col("event_id").alias("request_id"), "CarParkID",
+        F.col("event_time").alias("target_time"),
+    )
+    actual = held.select(
+        F.col("event_id").alias("request_id"), "LotType",
+        F.col("AvailableLots").cast("double").alias("actual"),
+    )
+    predicted = forecast(requests, train).join(actual, ["request_id", "LotType"])
+    level = train.groupBy(*SERIES_KEY).agg(F.avg("AvailableLots").alias("series_mean"))
+    scored = predicted.join(level, SERIES_KEY, "left")
+    return scored.groupBy(*SERIES_KEY).agg(
+        F.count(F.lit(1)).alias("held_out_readings"),
+        F.avg(F.abs(F.col("forecast_available_lots") - F.col("actual"))).alias("forecast_mae"),
+        F.avg(F.abs(F.col("series_mean") - F.col("actual"))).alias("baseline_mae"),
+    )
+
+
 def approx_carparks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_carparks_per_area_day(staging_from_tables(spark, tables_dir))
 
@@ -191,3 +221,7 @@ FROM staging s JOIN profile p ON s.CarParkID = p.CarParkID
   AND s.LotType IS NOT DISTINCT FROM p.LotType AND s.hour_of_day = p.hour_of_day
 WHERE s.AvailableLots IS NOT NULL AND p.profile_std IS NOT NULL AND p.profile_std > 0
   AND abs(s.AvailableLots - p.profile_mean) > 3 * p.profile_std""")
+
+
+def forecast_backtest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast_backtest(staging_from_tables(spark, tables_dir))

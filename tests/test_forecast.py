@@ -53,3 +53,16 @@ def test_forecast_answers_unknown_and_timeless_requests_with_nulls(spark, data_r
         by_id.setdefault(r["request_id"], []).append(r)
     assert sorted(by_id) == [1, 2, 3]
     assert all(r["forecast_available_lots"] is None for r in rows)
+
+
+def test_backtest_reports_errors_per_series(spark, data_root):
+    from lotwatch.plans.analytics import forecast_backtest
+
+    staged = staging_from_tables(spark, os.path.join(data_root, "sf0.01"))
+    rows = forecast_backtest(staged).collect()
+    assert rows and all(r["held_out_readings"] > 0 for r in rows)
+    scored = [r for r in rows if r["forecast_mae"] is not None and r["baseline_mae"] is not None]
+    total = sum(r["held_out_readings"] for r in scored)
+    model = sum(r["forecast_mae"] * r["held_out_readings"] for r in scored) / total
+    baseline = sum(r["baseline_mae"] * r["held_out_readings"] for r in scored) / total
+    assert model < baseline
