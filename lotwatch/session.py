@@ -22,7 +22,6 @@ def configure(spark: SparkSession) -> SparkSession:
     conf.set("spark.sql.adaptive.enabled", "true")
     conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
-    conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     return spark
 
 
