@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,24 +29,20 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
-    When the setting is absent on a local session (tests, a laptop), a fresh temporary
-    folder is set in its place; on a cluster the setting is required.
+    When neither that setting nor a checkpoint folder is there on a local session (tests, a
+    laptop), a fresh temporary folder becomes the checkpoint folder; a cluster must name one.
     """
+    context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; jobs keep tables and stream checkpoints there"
-            )
-        import tempfile
-
-        root = tempfile.mkdtemp(prefix="lotwatch-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if context.getCheckpointDir() is None:
+        if not root:
+            if not context.master.startswith("local"):
+                raise RuntimeError(
+                    "spark.checkpoint.dir is not set; jobs keep tables and stream checkpoints there"
+                )
+            root = tempfile.mkdtemp(prefix="lotwatch-")
+        context.setCheckpointDir(root)
+    return (root or context.getCheckpointDir()).rstrip("/")
 
 
 def new_run_folder(spark: SparkSession, name: str) -> str:
