@@ -112,7 +112,7 @@ def _index(documents: DataFrame, items: pa.Table) -> Windows:
         shingles[has[better]] = hashes[better]
     order = np.flatnonzero(rarest > 0)  # what the corpus lacks needs no look-up
     order = order[np.argsort(shingles[order], kind="stable")]
-    ids = items["item_id"].to_numpy(zero_copy_only=False)
+    ids = np.array(items["item_id"].to_pylist(), object)
     return Windows(ids[row[order]], words.hashes, starts[order], lengths[order], offsets[order],
                    shingles[order])
 

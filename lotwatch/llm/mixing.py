@@ -112,12 +112,12 @@ def mix_sources(
 
     salt = F.pmod(F.xxhash64("doc_id", "size"), F.lit(SALTS))
     spread = targets.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    share = F.least(F.col("target") / F.col("source_size"), F.lit(float(max_copies)))
+    share = F.least(F.try_divide("target", "source_size"), F.lit(float(max_copies)))
     shared = (
         distinct.withColumnRenamed("source", "named")
         .withColumn("salt", salt)
         .join(spread, F.col("named").eqNullSafe(F.col("source")) & (F.col("salt") == F.col("part")))
-        .withColumn("share", F.coalesce(share, F.lit(0.0)))
+        .withColumn("share", F.when(F.col("source_size") > 0, share).otherwise(0.0))
         .withColumn("whole", F.floor("share"))
     )
     kept = ["source", "source_size", "target", "documents", "share", "whole"]

@@ -27,7 +27,7 @@ def ring(spark: SparkSession, shards: int, virtual_nodes: int = VIRTUAL_NODES) -
     """Each cell's shard, and the arc (run of cells before one virtual node) it lies in."""
     nodes = (
         spark.range(shards * virtual_nodes)
-        .select(F.col("id").alias("node"), (F.col("id") % shards).cast("int").alias("shard"))
+        .select(F.col("id").alias("node"), F.floor(F.col("id") / virtual_nodes).cast("int").alias("shard"))
         .groupBy(F.pmod(F.xxhash64("node"), F.lit(RING_CELLS)).cast("int").alias("cell"))
         .agg(F.min("shard").alias("shard"))
     )

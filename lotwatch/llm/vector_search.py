@@ -77,8 +77,9 @@ def _pack_queries(width: int):
 def _sum_slices(columns: dict[int, np.ndarray]) -> list[np.ndarray]:
     """Add bitmaps of the same weight until one is left of each; carries go to the next weight."""
     out, weight = [], 0
+    nothing = np.zeros((1, next(iter(columns.values())).shape[1]), np.uint64)
     while weight <= max(columns):
-        maps = columns.get(weight, np.zeros((1, out[0].shape[0]) if out else (1, 0), np.uint64))
+        maps = columns.get(weight, nothing)
         carries = [columns[weight + 1]] if weight + 1 in columns else []
         while len(maps) > 1:
             if len(maps) == 2:
