@@ -16,13 +16,9 @@ def oracle_queries() -> dict[str, str]:
         "carpark_dimension": marts.DIMENSION_SQL,
         "availability_fact": marts.FACT_SQL,
         "latest_availability": marts.LATEST_AVAILABILITY_SQL,
-        "carpark_utilization": reports.UTILIZATION_SQL,
         "hourly_trends": reports.HOURLY_TRENDS_SQL,
         "time_category_report": reports.TIME_CATEGORY_SQL,
-        "area_comparison": reports.AREA_COMPARISON_SQL,
         "site_hour_profile": reports.SITE_HOUR_PROFILE_SQL,
-        "peak_hours": reports.PEAK_HOURS_SQL,
-        "peak_hours_one_per_site": reports.PEAK_HOURS_ONE_PER_SITE_SQL,
         "dashboard_selection": dashboard.DASHBOARD_SELECTION_SQL,
         "kpi_cards": dashboard.KPI_CARDS_SQL,
         "filtered_kpi_cards": dashboard.FILTERED_KPI_CARDS_SQL,
