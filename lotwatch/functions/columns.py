@@ -153,4 +153,4 @@ def seconds_between(later, earlier) -> Column:
 
 
 def utc_date(c="timestamp") -> Column:
-    return F.to_date(_col(c))
+    return F.to_date(F.to_utc_timestamp(_col(c), F.current_timezone()))

@@ -30,7 +30,7 @@ BLANK = "blank"
 MALFORMED = "malformed"
 MISSING_REQUIRED = "missing_required"
 
-TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
 
 def is_blank(text: Column) -> Column:
@@ -46,7 +46,8 @@ def _type_ok(v: Column, name: str, spark_type: str) -> Column:
 def _field_value(v: Column, name: str, spark_type: str) -> Column:
     if spark_type == "timestamp":
         text = F.try_variant_get(v, f"$.{name}", "string")
-        return F.try_to_timestamp(text, F.lit(TIMESTAMP_FORMAT)).cast("timestamp")
+        # The text is a UTC time without a zone; naming the zone keeps the session's out of it.
+        return F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(TIMESTAMP_FORMAT)).cast("timestamp")
     return F.try_variant_get(v, f"$.{name}", spark_type)
 
 

@@ -128,6 +128,15 @@ def fit_forecast_model(staged: DataFrame) -> DataFrame:
     return level, hour, week_hour
 
 
+def _join_series(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+    """Join on keys where NULL equals NULL, as readings without a lot type are a series too."""
+    other = right.withColumnsRenamed({key: f"{key} of series" for key in keys})
+    same = F.lit(True)
+    for key in keys:
+        same = same & F.col(key).eqNullSafe(F.col(f"{key} of series"))
+    return left.join(other, same, how).drop(*[f"{key} of series" for key in keys])
+
+
 def forecast(
     requests: DataFrame, staged: DataFrame, prior_strength: float = 4.0
 ) -> DataFrame:
@@ -145,8 +154,8 @@ def forecast(
         C.local_day_of_week("target_time").alias("day_of_week"),
     )
     with_series = asked.join(level, "CarParkID", "left")
-    with_hour = with_series.join(hour, [*SERIES_KEY, "hour_of_day"], "left")
-    joined = with_hour.join(week_hour, [*SERIES_KEY, "day_of_week", "hour_of_day"], "left")
+    with_hour = _join_series(with_series, hour, [*SERIES_KEY, "hour_of_day"])
+    joined = _join_series(with_hour, week_hour, [*SERIES_KEY, "day_of_week", "hour_of_day"])
     k = F.lit(prior_strength)
     h_n = F.coalesce(F.col("h_n"), F.lit(0))
     wh_n = F.coalesce(F.col("wh_n"), F.lit(0))
@@ -181,9 +190,9 @@ def forecast_backtest(staged: DataFrame, holdout_days: int = 7) -> DataFrame:
         F.col("event_id").alias("request_id"), "LotType",
         F.col("AvailableLots").cast("double").alias("actual"),
     )
-    predicted = forecast(requests, train).join(actual, ["request_id", "LotType"])
+    predicted = _join_series(forecast(requests, train), actual, ["request_id", "LotType"], "inner")
     level = train.groupBy(*SERIES_KEY).agg(F.avg("AvailableLots").alias("series_mean"))
-    scored = predicted.join(level, SERIES_KEY, "left")
+    scored = _join_series(predicted, level, [*SERIES_KEY])
     return scored.groupBy(*SERIES_KEY).agg(
         F.count(F.lit(1)).alias("held_out_readings"),
         F.avg(F.abs(F.col("forecast_available_lots") - F.col("actual"))).alias("forecast_mae"),

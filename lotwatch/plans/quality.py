@@ -51,6 +51,17 @@ def check_not_null(df: DataFrame, column: str, relation: str) -> DataFrame:
     )
 
 
+class FailedCheck(Exception):
+    """A data-quality check returned rows."""
+
+
+def require_no_rows(failing: DataFrame, check: str) -> None:
+    """Stop the run if a check returns any row, and show the first few."""
+    rows = failing.take(5)
+    if rows:
+        raise FailedCheck(f"{check} failed, for example: {rows}")
+
+
 def model_key_tests(dim: DataFrame, fact: DataFrame) -> DataFrame:
     """Unique and not-NULL tests on the dimension and fact surrogate keys."""
     parts = [
