@@ -17,6 +17,7 @@ import os
 import re
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -61,10 +62,16 @@ class Encoder:
         return [b"".join(map(self.units.__getitem__, units)) for units in split]
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str, dtype: str) -> Encoder:
+    """One encoder per worker process, whose tasks share what it has encoded."""
+    return Encoder(tokenizer_json, dtype)
+
+
 def _write(folder: str, tokenizer_json: str, dtype: str, end_id: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = Encoder(tokenizer_json, dtype)
+        encoder = _encoder(tokenizer_json, dtype)
         end = np.array([end_id], dtype).tobytes()
         part = TaskContext.get().partitionId()
         store, path = fs.FileSystem.from_uri(folder)
