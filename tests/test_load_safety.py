@@ -4,14 +4,17 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from lotwatch.functions.columns import utc_date
 from lotwatch.functions.records import decode_json_text
+from lotwatch.plans import ingest
 from lotwatch.plans.ingest import IncrementalLakeLoader, scheduled_feed_load
 from lotwatch.plans.quality import FailedCheck, check_not_null, check_unique, require_no_rows
 from lotwatch.sources.lake import split_lines
-from lotwatch.sources.raw_table import append_raw, read_raw_table
+from lotwatch.sources.raw_table import append_raw, compact_duplicates, read_raw_table
+from lotwatch.streaming import messages
 
 LINE = (
     '{"CarParkID": "%s", "timestamp": "2025-03-10T23:30:00", "LotType": "C", "AvailableLots": 5}\n'
@@ -53,6 +56,53 @@ def test_a_file_with_an_old_date_is_loaded_once(spark, scratch):
     assert load() == ["new", "old"]
 
 
+def stop(*_):
+    raise RuntimeError("stopped between the raw write and the commit")
+
+
+def test_a_lake_load_stopped_after_the_raw_write_repeats_nothing(spark, scratch, monkeypatch):
+    os.makedirs(f"{scratch}/lake/20250310")
+    with open(f"{scratch}/lake/20250310/carpark_a.json", "w") as file:
+        file.write(LINE % "a" + LINE % "b" + "not a record\n")
+    paths = [f"{scratch}/{x}" for x in ("lake", "raw", "done", "bad", "audit", "state")]
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(ingest.L, "lake_load_audit", stop)
+        IncrementalLakeLoader(spark, *paths).run()
+    assert read_raw_table(spark, paths[1]).count() == 2
+    IncrementalLakeLoader(spark, *paths).run()
+    assert sorted(r.CarParkID for r in read_raw_table(spark, paths[1]).collect()) == ["a", "b"]
+    assert spark.read.parquet(paths[3]).count() == spark.read.parquet(paths[4]).count() == 1
+
+
+def test_a_stream_stopped_after_the_raw_write_repeats_nothing(spark, scratch, monkeypatch):
+    schema = "partition int, offset long, topic string, value binary, timestamp timestamp"
+    at = dt.datetime(2025, 3, 10, 23, 31)
+    frames = [(0, i, "t", (LINE % i).encode(), at) for i in range(3)]
+    spark.createDataFrame(frames, schema).coalesce(1).write.parquet(f"{scratch}/in")
+
+    def run():
+        stream = spark.readStream.schema(schema).parquet(f"{scratch}/in")
+        paths = [f"{scratch}/{x}" for x in ("raw", "bad", "state")]
+        messages.stream_to_raw(stream, *paths, available_now=True).awaitTermination()
+
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(messages, "quarantine_rows", stop)
+        run()
+    assert read_raw_table(spark, f"{scratch}/raw").count() == 3
+    run()
+    assert sorted(r.CarParkID for r in read_raw_table(spark, f"{scratch}/raw").collect()) == ["0", "1", "2"]
+
+
+def test_compaction_finds_repeats_across_loads(spark, scratch):
+    record = decode_json_text(spark.createDataFrame([(LINE % "a",)], "line string"), "line")
+    rows = ingest.stamp_load(record, ingest.load_clock(dt.datetime(2025, 3, 11)))
+    for load in ("first", "second"):
+        append_raw(rows, scratch, load)
+    assert compact_duplicates(spark, scratch) == [dt.date(2025, 3, 10)]
+    assert read_raw_table(spark, scratch).count() == 1
+    assert compact_duplicates(spark, scratch) == []
+
+
 def test_times_are_utc_in_any_session_zone(spark):
     spark.conf.set("spark.sql.session.timeZone", "Asia/Singapore")
     try:
