@@ -10,9 +10,12 @@ from pyspark.sql import SparkSession
 # Local time of the car parks is a fixed UTC+8; all stored instants are UTC.
 LOCAL_OFFSET_HOURS = 8
 
+# Rows that Spark hands to Python at once. Long texts would make a batch of 10,000 rows very large.
+ARROW_BATCH_BYTES = "8m"
+
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Pin the session to UTC and turn on adaptive execution with skew handling.
+    """Pin the session to UTC, turn on adaptive execution with skew handling, bound Arrow batches.
 
     Adaptive execution measures each shuffle's real size before choosing a join: a side
     measured below the broadcast threshold is broadcast, anything larger stays a sort-merge
@@ -23,6 +26,7 @@ def configure(spark: SparkSession) -> SparkSession:
     conf.set("spark.sql.adaptive.enabled", "true")
     conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
     return spark
 
 
