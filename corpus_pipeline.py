@@ -6,7 +6,7 @@ again as the documents of the next one. All but the last keep the columns of the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwatch.llm.contamination import find_items
@@ -18,6 +18,15 @@ from lotwatch.session import new_run_folder
 from lotwatch.sources.tables import read_table
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """The text, and all other columns as one that no operator's own columns can clash with."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("document"), "text")
+
+
+def _unpacked(name: str) -> Column:
+    return F.col("text") if name == "text" else F.col(f"document.`{name}`").alias(name)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without a language: null texts and texts without a letter.
 
@@ -25,12 +34,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     nothing can be told apart and only texts without letters go.
     """
     model = train_language_model(docs)
-    found = identify_languages(docs.select(F.struct("*").alias("document"), "text"), model)
+    found = identify_languages(_packed(docs), model)
     known = found.where(F.col("text").rlike(r"\p{L}"))
     language = F.when(F.col("lang_pred") != UNKNOWN, F.col("lang_pred")).otherwise(F.col("document.lang"))
-    return known.select(
-        *[language.alias(c) if c == "lang" else F.col(f"document.`{c}`") for c in docs.columns]
-    )
+    return known.select(*[language.alias(c) if c == "lang" else _unpacked(c) for c in docs.columns])
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -48,10 +55,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item; an empty benchmark drops none."""
-    found = find_items(
-        docs.select(F.struct("*").alias("document"), "text"), read_table(spark, tables_dir, "benchmark")
-    )
-    return found.where(F.size("hits") == 0).select("document.*")
+    found = find_items(_packed(docs), read_table(spark, tables_dir, "benchmark"))
+    return found.where(F.size("hits") == 0).select(*[_unpacked(c) for c in docs.columns])
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
