@@ -6,7 +6,17 @@ queries independently of the DataFrame plans, so the tests can compare the two.
 
 from __future__ import annotations
 
-from lotwatch.plans import analytics, dashboard, ingest_jobs, marts, quality, reports, staging
+from lotwatch.plans import (
+    analytics,
+    dashboard,
+    history,
+    ingest_jobs,
+    marts,
+    planning,
+    quality,
+    reports,
+    staging,
+)
 
 
 def oracle_queries() -> dict[str, str]:
@@ -47,4 +57,8 @@ def oracle_queries() -> dict[str, str]:
         "message_partition_audit": ingest_jobs.MESSAGE_PARTITION_AUDIT_SQL,
         "lake_line_quarantine": ingest_jobs.LAKE_LINE_QUARANTINE_SQL,
         "lake_load_audit": ingest_jobs.LAKE_LOAD_AUDIT_SQL,
+        "dimension_history": history.DIMENSION_HISTORY_SQL,
+        "full_carpark_periods": history.FULL_PERIODS_SQL,
+        "hourly_occupancy_rate": planning.HOURLY_OCCUPANCY_SQL,
+        "nearby_alternatives": planning.NEARBY_ALTERNATIVES_SQL,
     }

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "carpark_raw", "feed_responses", "carpark_messages", "lake_lines", "processed_files",
-    "snapshot_files", "lot_capacity", "forecast_requests",
+    "snapshot_files", "lot_capacity", "forecast_requests", "lot_inventory",
 ]
 
 
