@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotwatch.functions.columns import json_record
 from lotwatch.schemas import ENRICHED_FIELDS, FEED_FIELDS, RAW_COLUMNS
 
 BLANK_PATTERN = r"^\s*$"
@@ -30,6 +31,8 @@ BLANK = "blank"
 MALFORMED = "malformed"
 MISSING_REQUIRED = "missing_required"
 
+REQUIRED_COLUMNS = ["timestamp", "CarParkID", "ingestion_time", "processing_time"]
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
 
@@ -141,13 +144,18 @@ def conform_raw(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def required_violation(df: DataFrame) -> Column:
-    """True for rows that break the raw table's required fields."""
-    cond = None
-    for name in ("timestamp", "CarParkID", "ingestion_time", "processing_time"):
-        c = F.col(name).isNull()
-        cond = c if cond is None else (cond | c)
-    return cond
+def enforce_required(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split conformed raw rows into those with all required fields and the rest.
+
+    The rest is returned as ``reason`` and ``text``, the row as JSON, for a quarantine.
+    """
+    missing = F.lit(False)
+    for name in REQUIRED_COLUMNS:
+        missing = missing | F.col(name).isNull()
+    broken = rows.where(missing).select(
+        F.lit(MISSING_REQUIRED).alias("reason"), json_record(*RAW_COLUMNS).alias("text")
+    )
+    return rows.where(~missing), broken
 
 
 __all__ = [
@@ -159,6 +167,7 @@ __all__ = [
     "conform_raw",
     "decode_feed_element",
     "decode_json_text",
+    "enforce_required",
     "is_blank",
     "variant_record",
 ]

@@ -7,11 +7,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotwatch.plans.ingest import scheduled_feed_load
 from lotwatch.plans.marts import availability_fact, site_dimension
+from lotwatch.plans.quality import model_key_tests, require_no_rows
 from lotwatch.plans.reports import hourly_trends, time_category_report, utilization
 from lotwatch.plans.staging import staging
 from lotwatch.session import configure, new_run_folder
-from lotwatch.sources.tables import read_raw
+from lotwatch.sources.lake import RecordTransform, identity
+from lotwatch.sources.raw_table import read_raw_table
+from lotwatch.sources.tables import read_raw, read_table
 
 MODEL_NAMES = [
     "staging_observations",
@@ -65,3 +69,30 @@ def model_refresh(spark: SparkSession, raw: DataFrame, models_path: str) -> Data
 def model_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh all models from the raw table into a new folder under the shared root."""
     return model_refresh(spark, read_raw(spark, tables_dir), new_run_folder(spark, "models"))
+
+
+def feed_to_report(
+    spark: SparkSession, responses: DataFrame, root: str, transform: RecordTransform = identity
+) -> DataFrame:
+    """Load feed responses, rebuild and test every model, and return the utilization report.
+
+    The lake, raw table, quarantine and models lie under ``root``. Running again on the same responses
+    changes nothing. The run stops with an error if a model's keys are repeated or missing.
+    """
+    scheduled_feed_load(
+        spark, responses, f"{root}/lake", f"{root}/raw", f"{root}/quarantine", transform=transform
+    )
+    models = f"{root}/models"
+    model_refresh(spark, read_raw_table(spark, f"{root}/raw"), models)
+    dimension, fact = (
+        spark.read.parquet(f"{models}/{name}") for name in ("carpark_dimension", "availability_fact")
+    )
+    require_no_rows(model_key_tests(dimension, fact), "model keys")
+    return spark.read.parquet(f"{models}/carpark_utilization")
+
+
+def feed_to_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scheduled run over all landed responses, from an empty raw table in a new folder."""
+    return feed_to_report(
+        spark, read_table(spark, tables_dir, "feed_responses"), new_run_folder(spark, "feed-to-report")
+    )
