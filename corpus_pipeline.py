@@ -17,6 +17,9 @@ from lotwatch.llm.sharding import shard_documents
 from lotwatch.session import new_run_folder
 from lotwatch.sources.tables import read_table
 
+# Share of common shingles from which one of two documents adds too little to train on both.
+NEAR_DUPLICATE_PERCENT = 80
+
 
 def _packed(docs: DataFrame) -> DataFrame:
     """The text, and all other columns as one that no operator's own columns can clash with."""
@@ -46,7 +49,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
     Documents without an id stay unless they are similar to one that has an id. Rows that share an
     id stay or go together.
     """
-    groups = near_duplicate_groups(docs)
+    groups = near_duplicate_groups(docs, NEAR_DUPLICATE_PERCENT)
     dropped = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
         F.col("doc_id").alias("dropped id")
     )

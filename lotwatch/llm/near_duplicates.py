@@ -14,6 +14,7 @@ is lost.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil, log, log1p
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,8 @@ from lotwatch.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 85
-BANDS = 32
-BAND_ROWS = 6
+COORDINATES = 192
+PAIRS_PER_MISS = 3_500_000
 SIGNATURE_SLICE = 1 << 19
 NO_ID = np.iinfo(np.int64).max
 
@@ -52,7 +53,17 @@ def _second_permutation(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint32(16))
 
 
-def band_keys(sets: list[np.ndarray], bands: int = BANDS, rows: int = BAND_ROWS) -> np.ndarray:
+def band_shape(percent: int) -> tuple[int, int]:
+    """Number of bands, and of rows in each, that bring together pairs of this similarity or more.
+
+    A pair right at the limit shares no band less than once in ``PAIRS_PER_MISS``. Longer bands bring
+    fewer unlike documents together, so they are as long as ``COORDINATES`` coordinates allow.
+    """
+    shapes = [(ceil(-log(PAIRS_PER_MISS) / log1p(-((percent / 100) ** rows))), rows) for rows in range(1, 17)]
+    return max((s for s in shapes if s[0] * s[1] <= COORDINATES), key=lambda s: s[1], default=shapes[0])
+
+
+def band_keys(sets: list[np.ndarray], bands: int, rows: int) -> np.ndarray:
     """One key per band for each non-empty set."""
     starts = np.concatenate([[0], np.cumsum([len(s) for s in sets])])[:-1].astype(np.int64)
     placed = (mix(np.concatenate(sets)) >> np.uint64(32)).astype(np.uint32)
@@ -66,43 +77,49 @@ def band_keys(sets: list[np.ndarray], bands: int = BANDS, rows: int = BAND_ROWS)
     return keys
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, limit=SIGNATURE_SLICE):
-        sets = shingle_sets(batch["text"])
-        some = [s for s in sets if len(s)]
-        bands: list = [None] * len(sets)
-        if some:
-            keys = iter(band_keys(some).view(np.int64))
-            bands = [next(keys) if len(s) else None for s in sets]
-        # Sums over a set, told apart by its size, stand for the whole set.
-        sums = [[int(mix(s + np.uint64(k)).sum().view(np.int64)) for s in sets] for k in (0, 1)]
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(sums[0], pa.int64()),
-             pa.array(sums[1], pa.int64()), pa.array(bands, pa.list_(pa.int64()))],
-            ["node", "n", "sum_a", "sum_b", "bands"],
-        )
+def _sign(bands_of_set: int, rows: int):
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, limit=SIGNATURE_SLICE):
+            sets = shingle_sets(batch["text"])
+            some = [s for s in sets if len(s)]
+            bands: list = [None] * len(sets)
+            if some:
+                keys = iter(band_keys(some, bands_of_set, rows).view(np.int64))
+                bands = [next(keys) if len(s) else None for s in sets]
+            # Sums over a set, told apart by its size, stand for the whole set.
+            sums = [[int(mix(s + np.uint64(k)).sum().view(np.int64)) for s in sets] for k in (0, 1)]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(sums[0], pa.int64()),
+                 pa.array(sums[1], pa.int64()), pa.array(bands, pa.list_(pa.int64()))],
+                ["node", "n", "sum_a", "sum_b", "bands"],
+            )
+
+    return sign
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare(percent: int):
     """Keep the pairs whose common shingles are enough of all shingles of both."""
-    for batch in text_slices(text_slices(batches, "hub_text"), "text"):
-        hubs = batch["hub"].to_pylist()
-        rows = {hub: row for row, hub in enumerate(hubs)}
-        hub_sets = dict(zip(rows, shingle_sets(batch["hub_text"].take(pa.array(rows.values()))), strict=True))
-        similar = []
-        for hub, own in zip(hubs, shingle_sets(batch["text"]), strict=True):
-            common = len(np.intersect1d(own, hub_sets[hub], assume_unique=True))
-            union = len(own) + len(hub_sets[hub]) - common
-            similar.append(100 * common >= SIMILAR_PERCENT * union)
-        yield batch.select(["hub", "node"]).filter(pa.array(similar, pa.bool_()))
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(text_slices(batches, "hub_text"), "text"):
+            hubs = batch["hub"].to_pylist()
+            rows = {hub: row for row, hub in enumerate(hubs)}
+            hub_sets = dict(zip(rows, shingle_sets(batch["hub_text"].take(pa.array(rows.values()))), strict=True))
+            similar = []
+            for hub, own in zip(hubs, shingle_sets(batch["text"]), strict=True):
+                common = len(np.intersect1d(own, hub_sets[hub], assume_unique=True))
+                union = len(own) + len(hub_sets[hub]) - common
+                similar.append(100 * common >= percent * union)
+            yield batch.select(["hub", "node"]).filter(pa.array(similar, pa.bool_()))
+
+    return compare
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs of ``hub`` and ``node`` that are similar, as links ``a`` and ``b``."""
     hub_texts = texts.select(F.col("node").alias("hub"), F.col("text").alias("hub_text"))
     return (
         pairs.select("hub", "node").join(texts, "node").join(hub_texts, "hub")
-        .mapInArrow(_compare, "hub long, node long").toDF("a", "b").checkpoint()
+        .mapInArrow(_compare(percent), "hub long, node long").toDF("a", "b").checkpoint()
     )
 
 
@@ -115,12 +132,12 @@ def _each_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
-def _needed(size: Column, other: Column) -> Column:
+def _needed(size: Column, other: Column, percent: int) -> Column:
     """Common shingles that two similar sets of these sizes have at least."""
-    return (size + other) * SIMILAR_PERCENT / (100 + SIMILAR_PERCENT)
+    return (size + other) * percent / (100 + percent)
 
 
-def _links(buckets: DataFrame, texts: DataFrame) -> DataFrame:
+def _links(buckets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Confirmed links among the members of the buckets, enough to join all that are linked.
 
     ``buckets`` has a ``key``, ``node``, its set size ``n`` and its ``weight`` per membership.
@@ -133,7 +150,7 @@ def _links(buckets: DataFrame, texts: DataFrame) -> DataFrame:
         .groupBy("hub", "node").agg(F.first("n").alias("n"), F.max("crowded").alias("crowded"))
         .checkpoint()
     )
-    links = _confirmed(pairs.where("hub <> node"), texts)
+    links = _confirmed(pairs.where("hub <> node"), texts, percent)
 
     groups = connected_components(links)
     group_of = lambda node: groups.select(F.col("node").alias(node), F.col("component").alias(f"{node}_group"))
@@ -152,29 +169,30 @@ def _links(buckets: DataFrame, texts: DataFrame) -> DataFrame:
         .groupBy("shingle").agg(F.count("*").alias("times"), F.min("node").alias("node"))
         .where("times = 1").groupBy("node").agg(F.count("*").alias("own"))
     )
-    least = F.greatest(F.col("smallest"), F.col("n") * SIMILAR_PERCENT / 100)
+    least = F.greatest(F.col("smallest"), F.col("n") * percent / 100)
     able = (
         family.join(own, "node", "left")
         .withColumn("common", F.col("n") - F.coalesce("own", F.lit(0)))
-        .where(F.col("common") >= _needed(F.col("n"), least)).checkpoint()
+        .where(F.col("common") >= _needed(F.col("n"), least, percent)).checkpoint()
     )
     a, b = able.where("apart").alias("a"), able.alias("b")
     more = a.join(
         b,
         (F.col("a.hub") == F.col("b.hub")) & (F.col("a.group") != F.col("b.group"))
         & (~F.col("b.apart") | (F.col("a.node") < F.col("b.node")))
-        & (F.least("a.common", "b.common") >= _needed(F.col("a.n"), F.col("b.n"))),
+        & (F.least("a.common", "b.common") >= _needed(F.col("a.n"), F.col("b.n"), percent)),
     ).select(F.col("b.node").alias("hub"), "a.node")
-    return links.union(_confirmed(more.distinct(), texts))
+    return links.union(_confirmed(more.distinct(), texts, percent))
 
 
-def near_duplicate_groups(documents: DataFrame) -> DataFrame:
+def near_duplicate_groups(documents: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """Group documents whose sets of five-word shingles are similar.
 
     Needs ``doc_id`` and ``text``; other columns are not read. Returns a row per document row:
     doc_id, n_shingles and component_id, the smallest doc_id that links lead to. Two documents are
-    linked if their common shingles are at least 85% of all shingles of both. A pair right at that
-    limit fails to share a band, and so to be compared, about once in four million times.
+    linked if their common shingles are at least ``percent`` (1 to 99) of all shingles of both. A pair
+    right at that limit fails to share a band, and so to be compared, less than once in three million
+    times.
 
     Null and empty texts have no shingles and stay by themselves. Rows that share a doc_id count as
     one document with the links of any of its texts, and rows without one count as one document
@@ -186,7 +204,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     texts = documents.select(node.alias("doc_id"), "text")
     signed = f"{folder}/signatures"
     texts.mapInArrow(
-        _sign, "node long, n long, sum_a long, sum_b long, bands array<long>"
+        _sign(*band_shape(percent)), "node long, n long, sum_a long, sum_b long, bands array<long>"
     ).write.parquet(signed)
     signatures = spark.read.parquet(signed)
 
@@ -201,7 +219,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
         weights, "node", "left_semi"
     ).write.parquet(candidates)
     links = _links(
-        buckets.select("key", "node", "n").join(weights, "node"), spark.read.parquet(candidates)
+        buckets.select("key", "node", "n").join(weights, "node"), spark.read.parquet(candidates), percent
     )
     copies = signatures.select("node", *same).join(
         sets.select(*same, F.col("first.node").alias("first")), same, "left"

@@ -15,7 +15,7 @@ from lotwatch.llm.components import connected_components
 from lotwatch.llm.contamination import find_items, words_hit
 from lotwatch.llm.language import identify_languages, train_language_model
 from lotwatch.llm.mixing import mix_sources, ranked_weights, source_targets, word_count
-from lotwatch.llm.near_duplicates import near_duplicate_groups
+from lotwatch.llm.near_duplicates import band_shape, near_duplicate_groups
 from lotwatch.llm.quality import document_quality, text_statistics, train_quality_rules
 from lotwatch.llm.repeats import remove_repeats
 from lotwatch.llm.sharding import shard_documents
@@ -82,6 +82,23 @@ def test_near_duplicates_form_the_groups_of_the_full_comparison(spark):
     }
 
 
+def test_the_pipeline_drops_copies_that_share_four_fifths(spark, small_dir):
+    words = sentence(1, 104)
+    near = [*words[:20], "one", *words[21:70], "two", *words[71:]]  # 90 of 110 shingles are common
+    apart = [*near[:45], "three", *near[46:]]  # 85 of 115 with the first
+    docs = documents(spark, [" ".join(words), " ".join(near)])
+    assert {r.component_id for r in near_duplicate_groups(docs).collect()} == {0, 1}
+    assert [r.doc_id for r in corpus_pipeline.keep_one_of_near_duplicates(spark, docs, small_dir).collect()] == [0]
+    docs = documents(spark, [" ".join(words), " ".join(apart)])
+    assert corpus_pipeline.keep_one_of_near_duplicates(spark, docs, small_dir).count() == 2
+
+
+@pytest.mark.parametrize("percent", [50, 80, 85, 95])
+def test_pairs_right_at_the_limit_share_a_band(percent):
+    bands, rows = band_shape(percent)
+    assert (1 - (percent / 100) ** rows) ** bands < 1 / 3_000_000
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     assert {tuple(r) for r in connected_components(links).collect()} == {(i, 0) for i in range(60)}
