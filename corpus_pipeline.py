@@ -46,14 +46,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
-    Documents without an id stay unless they are similar to one that has an id. Rows that share an
-    id stay or go together.
+    Documents without an id come last, and rows that repeat both id and text are copies as well.
+    Texts without words stay.
     """
-    groups = near_duplicate_groups(docs, NEAR_DUPLICATE_PERCENT)
-    dropped = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("dropped id")
-    )
-    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("dropped id")), "left_anti")
+    found = near_duplicate_groups(docs, NEAR_DUPLICATE_PERCENT).groupBy(
+        F.col("doc_id").alias("found id"), F.col("text_hash").alias("found hash")
+    ).agg(F.first("kept").alias("kept"), (F.max("n_shingles") * (F.count("*") - 1) > 0).alias("repeated"))
+    found = found.where("not kept or repeated").checkpoint()
+    same = F.col("doc_id").eqNullSafe(F.col("found id")) & (F.xxhash64("text") == F.col("found hash"))
+    one_each = docs.withColumn("text hash", F.xxhash64("text")).join(
+        found.where("kept"), same, "left_semi"
+    ).dropDuplicates(["doc_id", "text hash"]).select(*[F.col(f"`{c}`") for c in docs.columns])
+    return docs.join(found, same, "left_anti").union(one_each)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

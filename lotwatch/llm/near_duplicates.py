@@ -32,6 +32,8 @@ COORDINATES = 192
 PAIRS_PER_MISS = 3_500_000
 SIGNATURE_SLICE = 1 << 19
 NO_ID = np.iinfo(np.int64).max
+# A document is told by its id and its text's hash, as ids may be missing or repeated.
+NODE = "struct<id:long,text_hash:long>"
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -89,7 +91,7 @@ def _sign(bands_of_set: int, rows: int):
             # Sums over a set, told apart by its size, stand for the whole set.
             sums = [[int(mix(s + np.uint64(k)).sum().view(np.int64)) for s in sets] for k in (0, 1)]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(sums[0], pa.int64()),
+                [batch["node"], pa.array([len(s) for s in sets], pa.int64()), pa.array(sums[0], pa.int64()),
                  pa.array(sums[1], pa.int64()), pa.array(bands, pa.list_(pa.int64()))],
                 ["node", "n", "sum_a", "sum_b", "bands"],
             )
@@ -101,7 +103,7 @@ def _compare(percent: int):
     """Keep the pairs whose common shingles are enough of all shingles of both."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(text_slices(batches, "hub_text"), "text"):
-            hubs = batch["hub"].to_pylist()
+            hubs = [tuple(hub.values()) for hub in batch["hub"].to_pylist()]
             rows = {hub: row for row, hub in enumerate(hubs)}
             hub_sets = dict(zip(rows, shingle_sets(batch["hub_text"].take(pa.array(rows.values()))), strict=True))
             similar = []
@@ -119,16 +121,16 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     hub_texts = texts.select(F.col("node").alias("hub"), F.col("text").alias("hub_text"))
     return (
         pairs.select("hub", "node").join(texts, "node").join(hub_texts, "hub")
-        .mapInArrow(_compare(percent), "hub long, node long").toDF("a", "b").checkpoint()
+        .mapInArrow(_compare(percent), f"hub {NODE}, node {NODE}").toDF("a", "b").checkpoint()
     )
 
 
 def _each_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         sets = shingle_sets(batch["text"])
-        nodes = np.repeat(batch["node"].to_numpy(), [len(s) for s in sets])
+        rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(nodes), pa.array(np.concatenate(sets).view(np.int64))], ["node", "shingle"]
+            [batch["node"].take(pa.array(rows)), pa.array(np.concatenate(sets).view(np.int64))], ["node", "shingle"]
         )
 
 
@@ -165,9 +167,10 @@ def _links(buckets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     ).where("open")
     family = family.join(open_hubs, "hub")
     own = (
-        texts.join(family, "node", "left_semi").mapInArrow(_each_shingle, "node long, shingle long")
-        .groupBy("shingle").agg(F.count("*").alias("times"), F.min("node").alias("node"))
-        .where("times = 1").groupBy("node").agg(F.count("*").alias("own"))
+        texts.join(family, "node", "left_semi").mapInArrow(_each_shingle, f"node {NODE}, shingle long")
+        .groupBy("shingle")
+        .agg(F.count("*").alias("times"), *[F.min(f"node.{part}").alias(part) for part in ("id", "text_hash")])
+        .where("times = 1").groupBy(F.struct("id", "text_hash").alias("node")).agg(F.count("*").alias("own"))
     )
     least = F.greatest(F.col("smallest"), F.col("n") * percent / 100)
     able = (
@@ -189,22 +192,26 @@ def near_duplicate_groups(documents: DataFrame, percent: int = SIMILAR_PERCENT)
     """Group documents whose sets of five-word shingles are similar.
 
     Needs ``doc_id`` and ``text``; other columns are not read. Returns a row per document row:
-    doc_id, n_shingles and component_id, the smallest doc_id that links lead to. Two documents are
-    linked if their common shingles are at least ``percent`` (1 to 99) of all shingles of both. A pair
-    right at that limit fails to share a band, and so to be compared, less than once in three million
-    times.
-
-    Null and empty texts have no shingles and stay by themselves. Rows that share a doc_id count as
-    one document with the links of any of its texts, and rows without one count as one document
-    after all others, with a null component_id unless it is linked to another.
+    doc_id, text_hash, n_shingles, component_id, the smallest doc_id that links lead to,
+    component_text_hash, the hash of that document's text, and whether the row is that document, as
+    ``kept``. Two documents are linked if their common shingles are at least ``percent`` (1 to 99) of
+    all shingles of both. A pair right at that limit fails to share a band, and so to be compared,
+    less than once in three million times.
+
+    Null and empty texts have no shingles and stay by themselves. Different texts are different
+    documents, also without an id or under the same one; component_id and component_text_hash
+    together tell their groups apart. Missing ids come after all others. Rows that repeat both id and
+    text are one document and have the same result.
     """
     spark = documents.sparkSession
     folder = new_run_folder(spark, "near-duplicates")
-    node = F.coalesce(F.col("doc_id").cast("long"), F.lit(int(NO_ID)))
-    texts = documents.select(node.alias("doc_id"), "text")
+    number = F.coalesce(F.col("doc_id").cast("long"), F.lit(int(NO_ID)))
+    texts = documents.select(
+        F.struct(number.alias("id"), F.xxhash64("text").alias("text_hash")).alias("node"), "text"
+    )
     signed = f"{folder}/signatures"
     texts.mapInArrow(
-        _sign(*band_shape(percent)), "node long, n long, sum_a long, sum_b long, bands array<long>"
+        _sign(*band_shape(percent)), f"node {NODE}, n long, sum_a long, sum_b long, bands array<long>"
     ).write.parquet(signed)
     signatures = spark.read.parquet(signed)
 
@@ -215,29 +222,29 @@ def near_duplicate_groups(documents: DataFrame, percent: int = SIMILAR_PERCENT)
     buckets = members.join(shared, "key").checkpoint()
     weights = buckets.groupBy("node").agg(F.sum("members").alias("weight")).checkpoint()
     candidates = f"{folder}/candidates"
-    texts.withColumnRenamed("doc_id", "node").join(
-        weights, "node", "left_semi"
-    ).write.parquet(candidates)
+    repeated = signatures.groupBy("node").count().where("count > 1").join(weights, "node", "left_semi").checkpoint()
+    once = texts.join(weights.join(repeated, "node", "left_anti"), "node", "left_semi")
+    once.union(texts.join(repeated, "node", "left_semi").dropDuplicates(["node"])).write.parquet(candidates)
     links = _links(
         buckets.select("key", "node", "n").join(weights, "node"), spark.read.parquet(candidates), percent
     )
     copies = signatures.select("node", *same).join(
         sets.select(*same, F.col("first.node").alias("first")), same, "left"
     )
-    repeated = copies.groupBy("node").agg(F.count_distinct("first").alias("sets")).where("sets > 1")
-    own = copies.join(repeated, "node", "left_semi").select(F.col("node").alias("a"), F.col("first").alias("b"))
-    groups = connected_components(links.union(own.where("b is not null")))
-    component = F.coalesce("component", "first", "node")
+    groups = connected_components(links)
     return copies.join(
         groups.select(F.col("node").alias("first"), "component"), "first", "left"
-    ).select(
-        F.nullif("node", F.lit(int(NO_ID))).alias("doc_id"),
+    ).withColumn("component", F.coalesce("component", "first", "node")).select(
+        F.nullif("node.id", F.lit(int(NO_ID))).alias("doc_id"),
+        "node.text_hash",
         F.col("n").alias("n_shingles"),
-        F.nullif(component, F.lit(int(NO_ID))).alias("component_id"),
+        F.nullif("component.id", F.lit(int(NO_ID))).alias("component_id"),
+        F.col("component.text_hash").alias("component_text_hash"),
+        (F.col("node") == F.col("component")).alias("kept"),
     )
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of near duplicates, and whether it is the one to keep."""
     groups = near_duplicate_groups(read_table(spark, tables_dir, "documents"))
-    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")

@@ -93,6 +93,20 @@ def test_the_pipeline_drops_copies_that_share_four_fifths(spark, small_dir):
     assert corpus_pipeline.keep_one_of_near_duplicates(spark, docs, small_dir).count() == 2
 
 
+def test_texts_without_an_id_of_their_own_are_documents_of_their_own(spark, small_dir):
+    a, b, c, d, e = (" ".join(sentence(i, 60)) for i in range(5))
+    rows = [(3, a), (9, b), (None, a + " end"), (None, b + " end"), (None, c), (None, c), (None, c + " end"),
+            (12, d), (12, e), (15, e + " end"), (None, ""), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = {(r.doc_id, r.component_id, r.kept) for r in near_duplicate_groups(docs).where("n_shingles > 0").collect()}
+    assert groups == {(3, 3, True), (9, 9, True), (None, 3, False), (None, 9, False), (None, None, True),
+                      (None, None, False), (12, 12, True), (15, 12, False)}
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_near_duplicates(spark, docs, small_dir).collect()]
+    left = [row for row in kept if row[1] not in (c, c + " end")]
+    assert sorted(left, key=str) == sorted([(3, a), (9, b), (12, d), (12, e), (None, ""), (None, "")], key=str)
+    assert len(kept) == len(left) + 1
+
+
 @pytest.mark.parametrize("percent", [50, 80, 85, 95])
 def test_pairs_right_at_the_limit_share_a_band(percent):
     bands, rows = band_shape(percent)
