@@ -45,6 +45,19 @@ def test_repeated_runs_are_cut_as_by_brute_force(spark):
     assert all(sum(i.until - i.since for i in r.removed) == r.n_removed for r in rows)
 
 
+def test_only_texts_that_hold_a_repeat_are_cut_where_ids_are_missing_or_repeated(spark):
+    shared = sentence(9, 30)
+    first, other, clean, same_id = (
+        " ".join(sentence(i, 25) + middle + sentence(i + 50, 25))
+        for i, middle in enumerate([shared, shared, sentence(60, 30), sentence(61, 30)])
+    )
+    for ids in [(None, None, None, None), (4, 4, 4, 4), (1, 4, 4, None)]:
+        docs = spark.createDataFrame(list(zip(ids, [first, other, clean, same_id])), "doc_id long, text string")
+        rows = remove_repeats(docs.repartition(4)).collect()
+        assert sorted(r.n_removed for r in rows) == [0, 0, 0, 30]
+        assert {clean, same_id} < {r.kept_text for r in rows}
+
+
 def test_benchmark_windows_are_found_as_by_brute_force(spark):
     items = [" ".join(sentence(i, 14)) for i in range(4)] + ["Kalo, mi!", "", None, "the"]
     texts = [" ".join(sentence(50, 8) + sentence(1, 14)[2:13] + sentence(51, 3)),
