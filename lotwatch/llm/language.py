@@ -84,7 +84,8 @@ def train_language_model(labelled: DataFrame, per_language: int = TEXTS_PER_LANG
     At most ``per_language`` distinct texts of each language are used, chosen by their hash.
     """
     known = labelled.where("lang is not null and text is not null").select("lang", "text")
-    counts = {row["lang"]: row["count"] for row in known.groupBy("lang").count().collect()}
+    distinct = known.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts"))
+    counts = {row["lang"]: row["texts"] for row in distinct.collect()}
     share = F.lit(0.0)
     for language, count in counts.items():
         share = F.when(F.col("lang") == language, F.lit(per_language * 1.2 / count)).otherwise(share)

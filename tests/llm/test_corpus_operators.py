@@ -225,6 +225,14 @@ def test_languages_and_quality_of_held_out_documents(spark, small_dir, data_root
     assert right.first()[0] > 0.9
 
 
+def test_a_language_of_many_copies_is_learned_from_its_other_texts(spark):
+    text = F.when(F.col("id") < 50_000, "one text").otherwise(F.concat(F.lit("text "), F.col("id").cast("string")))
+    labelled = spark.range(50_040).select(text.alias("text"), F.lit("da").alias("lang")).union(
+        spark.range(40).select(F.concat(F.lit("tekst "), F.col("id").cast("string")), F.lit("nl"))
+    )
+    assert train_language_model(labelled, per_language=10).languages == ["da", "nl"]
+
+
 @pytest.mark.parametrize("rows", ["odd", "none"])
 def test_odd_and_missing_rows(spark, small_dir, rows):
     docs = odd_documents(spark) if rows == "odd" else odd_documents(spark).limit(0)
