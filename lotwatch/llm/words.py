@@ -17,6 +17,7 @@ import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15
 SLICE_BYTES = 4 << 20
+PIECE = 1 << 16
 
 
 class WordRule(NamedTuple):
@@ -64,22 +65,63 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-@lru_cache(maxsize=4)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """Positions of the hashes in ascending order, equal ones as they come.
+
+    Plain sorting is many times faster than sorting positions, so each position takes the place of
+    its hash's lowest bits. Only where two hashes differ in those alone is the slow way needed.
+    """
+    low = np.uint64(len(hashes).bit_length())
+    keys = (hashes >> low << low) | np.arange(len(hashes), dtype=np.uint64)
+    keys.sort()
+    order = (keys & ((np.uint64(1) << low) - np.uint64(1))).astype(np.int64)
+    ordered = hashes[order]
+    return order if (ordered[1:] >= ordered[:-1]).all() else np.argsort(hashes, kind="stable")
+
+
+@lru_cache(maxsize=1)
+def _powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse, as many as a piece needs."""
     def powers(base: int) -> np.ndarray:
-        steps = np.full(size, base, np.uint64)
+        steps = np.full(PIECE + 1, base, np.uint64)
         steps[0] = 1
         return np.cumprod(steps, dtype=np.uint64)
 
     return powers(BASE), powers(pow(BASE, -1, 1 << 64))
 
 
-def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Polynomial hash of each ``values[start:end]``; equal content hashes alike anywhere."""
-    powers, inverse = _powers(1 << max(16, int(len(values)).bit_length()))
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * powers[: len(values)], dtype=np.uint64, out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+def span_hashes(
+    values: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray | None = None
+) -> np.ndarray:
+    """Polynomial hash of each ``values[start:end]``; equal content hashes alike anywhere.
+
+    Both starts and ends ascend. With ``codes``, these stand for the values. Sums run over pieces of
+    fixed size, so memory doesn't grow with the values; a span longer than a piece is added up.
+    """
+    def piece(first: int, end: int) -> np.ndarray:
+        return values[first:end] if codes is None else codes[values[first:end]]
+
+    powers, inverse = _powers()
+    sums = np.zeros(PIECE + 1, np.uint64)
+    out = np.empty(len(starts), np.uint64)
+    span = 0
+    while span < len(starts):
+        first = int(starts[span])
+        until = int(np.searchsorted(ends, first + PIECE, side="right"))
+        if until > span:
+            own = piece(first, int(ends[until - 1]))
+            np.cumsum(own * powers[: len(own)], dtype=np.uint64, out=sums[1 : len(own) + 1])
+            since = starts[span:until] - first
+            out[span:until] = (sums[ends[span:until] - first] - sums[since]) * inverse[since]
+            span = until
+        else:
+            total, end = 0, int(ends[span])
+            for at in range(first, end, PIECE):
+                own = piece(at, min(at + PIECE, end))
+                total += int((own * powers[: len(own)]).sum(dtype=np.uint64)) * pow(BASE, at - first, 1 << 64)
+            out[span] = total % (1 << 64)
+            span += 1
+    return mix(out + (ends - starts).astype(np.uint64))
 
 
 def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -106,7 +148,7 @@ def words_of(texts: pa.Array, rule: WordRule) -> Words:
     begins[edges] = inside[edges]
     stops[edges - 1] = inside[edges - 1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    hashes = span_hashes(rule.codes[data], starts, ends)
+    hashes = span_hashes(data, starts, ends, rule.codes)
     return Words(data, starts, ends, np.searchsorted(starts, at), hashes)
 
 
