@@ -1,6 +1,6 @@
 """Removal of strings that stand in an earlier document, byte by byte, with suffix arrays.
 
-Two equal strings of 50 bytes hold the same 12 bytes of lowest hash. Neighbouring strings mostly share
+Two equal strings of 50 bytes hold the same 8 bytes of lowest hash. Neighbouring strings mostly share
 these, so the text between two changes travels as one segment to the bucket that they name, and equal
 strings meet there. Each bucket sorts its suffixes. A scan with a stack over the lengths that
 neighbours have in common gives the tree of common prefixes: every node is a group of suffixes that
@@ -25,14 +25,14 @@ from lotwatch.llm.words import SPACED, hash_order, mix, span_hashes, text_buffer
 from lotwatch.sources.tables import read_table
 
 LENGTH = 50
-ANCHOR = 12
+ANCHOR = 8
 # Strings that can share one anchor, and so the most that a segment holds.
 REACH = LENGTH - ANCHOR + 1
 PIECE = 1 << 16
 ROWS = 1 << 14
 BUCKET_BYTES = 4 << 20
 NO_ID = np.iinfo(np.int64).max
-CODEC = pa.Codec("zstd", 1)
+CODEC = pa.Codec("zstd", 9)
 
 PLACES = (("ids", "<i8"), ("texts", "<i8"), ("starts", "<i4"), ("counts", "<i4"))
 PACKED = "bucket int, segments int, size long, packed binary, known boolean"
@@ -52,12 +52,11 @@ class Segments(NamedTuple):
 
 
 def _anchors(data: np.ndarray) -> np.ndarray:
-    """The lowest hash of 12 bytes within every 50 bytes."""
+    """The lowest hash of 8 bytes within every 50 bytes."""
     out = np.empty(max(len(data) - LENGTH + 1, 0), np.uint64)
     for first in range(0, len(out), PIECE):
         own = np.ascontiguousarray(data[first : first + PIECE + LENGTH - 1])
-        eight = np.ndarray(len(own) - 7, "<u8", own, strides=(1,))
-        values = mix(eight[:-4] * np.uint64(0x9E3779B97F4A7C15) + eight[4:])
+        values = mix(np.ndarray(len(own) - 7, "<u8", own, strides=(1,)))
         reach = 1
         while reach < REACH:
             step = min(reach, REACH - reach)
@@ -89,16 +88,21 @@ def _segments(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 
 def _packed(bucket: int, places: Segments, text: bytes = b"", known: bool = False) -> dict:
-    whole = b"".join(column.astype(dtype).tobytes() for column, (_, dtype) in zip(places, PLACES)) + text
-    return {"bucket": bucket, "segments": len(places.ids), "size": len(whole), "packed": CODEC.compress(whole, asbytes=True),
-            "known": known}
+    """Steps from place to place, first all lowest bytes, then all next ones: these compress best."""
+    steps = [np.diff(column.astype(dtype), prepend=column.dtype.type(0)) for column, (_, dtype) in zip(places, PLACES)]
+    planes = [c.astype(dtype).view(np.uint8).reshape(len(c), -1).T.tobytes() for c, (_, dtype) in zip(steps, PLACES)]
+    whole = b"".join([*planes, text])
+    return {"bucket": bucket, "segments": len(places.ids), "size": len(whole),
+            "packed": CODEC.compress(whole, asbytes=True), "known": known}
 
 
 def _unpacked(row: dict) -> tuple[Segments, bytes]:
     whole, at, columns = CODEC.decompress(row["packed"], row["size"], asbytes=True), 0, []
     for _, dtype in PLACES:
-        columns.append(np.frombuffer(whole, dtype, row["segments"], at))
-        at += columns[-1].nbytes
+        end = at + row["segments"] * np.dtype(dtype).itemsize
+        planes = np.frombuffer(whole[at:end], np.uint8).reshape(-1, row["segments"])
+        columns.append(np.cumsum(np.ascontiguousarray(planes.T).view(dtype).ravel(), dtype=dtype))
+        at = end
     return Segments(*columns), whole[at:]
 
 
@@ -282,9 +286,11 @@ def remove_common_strings(documents: DataFrame) -> DataFrame:
     other. Other columns are not read.
     """
     doc_id = F.col("doc_id").cast("long")
+    # Few bits tell the texts under one id apart; without an id, the hash is all there is.
+    text_hash = F.xxhash64("text")
     texts = documents.select(
         doc_id.alias("doc_id"), F.coalesce(doc_id, F.lit(int(NO_ID))).alias("id"),
-        F.xxhash64("text").alias("text_hash"), "text",
+        F.when(doc_id.isNull(), text_hash).otherwise(text_hash.bitwiseAND(0xFFFFFFFF)).alias("text_hash"), "text",
     )
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))

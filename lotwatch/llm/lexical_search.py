@@ -37,8 +37,8 @@ NO_ID = np.iinfo(np.int64).max
 # term's list, ``starts`` the first posting of each block, ``bases`` its first document.
 ARRAYS = {
     "documents": "<i8", "sizes": "<i8", "terms": "<u8", "lists": "<i4", "starts": "<i4", "bases": "<i4",
-    "top_counts": "<i8", "least_sizes": "<i8", "document_bits": "u1", "document_at": "<i8",
-    "count_bits": "u1", "count_at": "<i8", "packed_documents": "u1", "packed_counts": "u1",
+    "top_counts": "<i4", "least_sizes": "<i4", "document_bits": "u1", "document_at": "<i4",
+    "count_bits": "u1", "count_at": "<i4", "packed_documents": "u1", "packed_counts": "u1",
 }
 INDEX = ", ".join(f"{name} binary" for name in ARRAYS) + ", texts long, words long"
 
@@ -166,6 +166,7 @@ class Shard:
 
     def __init__(self, row: dict, corpus: Corpus):
         self.of = {name: np.frombuffer(row[name], dtype) for name, dtype in ARRAYS.items()}
+        self.of |= {name: self.of[name].astype(np.int64) for name, dtype in ARRAYS.items() if dtype == "<i4"}
         self.lengths = self._relative(self.of["sizes"], corpus)
         self.block_bounds = self._impact(self.of["top_counts"], self._relative(self.of["least_sizes"], corpus))
         lists = self.of["lists"]
@@ -193,7 +194,7 @@ class Shard:
 
     def unpack(self, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Documents in these blocks and their impacts."""
-        of, first = self.of, self.of["starts"][blocks].astype(np.int64)
+        of, first = self.of, self.of["starts"][blocks]
         held = self.of["starts"][blocks + 1] - first
         block = np.repeat(blocks, held)
         step = np.arange(len(block)) - np.repeat(np.cumsum(held) - held, held)
