@@ -5,10 +5,10 @@ place per coordinate, gives all coordinates of the signature. Documents that agr
 band share a bucket, and links are confirmed on the full shingle sets.
 
 A bucket of many near copies isn't expanded into pairs. All its members are compared with its hub,
-the member that shares most buckets, which joins nearly all that belong together. For members that
-stay apart from their hub's group, the shingles that no other candidate has limit how similar they
-can be to anything. Only pairs within that limit are compared as well, so no pair that shares a band
-is lost.
+the member that shares most buckets, which joins nearly all that belong together. Members that stay
+apart from their hub's group look for others by their rarest shingles, of which any similar document
+must have one. So no pair that shares a band is lost, and what all copies have in common brings
+nobody together.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from math import ceil, log, log1p
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotwatch.llm.components import connected_components
@@ -31,6 +31,8 @@ SIMILAR_PERCENT = 85
 COORDINATES = 192
 PAIRS_PER_MISS = 3_500_000
 SIGNATURE_SLICE = 1 << 19
+# Sizes of sets that differ by less are looked up together.
+SIZE_STEP = 1.05
 NO_ID = np.iinfo(np.int64).max
 # A document is told by its id and its text's hash, as ids may be missing or repeated.
 NODE = "struct<id:long,text_hash:long>"
@@ -162,30 +164,41 @@ def _links(buckets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
         .withColumn("apart", F.col("group") != F.coalesce("hub_group", "hub"))
         .select("hub", "node", "n", "group", "apart").checkpoint()
     )
-    open_hubs = family.groupBy("hub").agg(
-        F.min("n").alias("smallest"), F.max("apart").alias("open")
-    ).where("open")
-    family = family.join(open_hubs, "hub")
-    own = (
-        texts.join(family, "node", "left_semi").mapInArrow(_each_shingle, f"node {NODE}, shingle long")
-        .groupBy("shingle")
-        .agg(F.count("*").alias("times"), *[F.min(f"node.{part}").alias(part) for part in ("id", "text_hash")])
-        .where("times = 1").groupBy(F.struct("id", "text_hash").alias("node")).agg(F.count("*").alias("own"))
-    )
-    least = F.greatest(F.col("smallest"), F.col("n") * percent / 100)
-    able = (
-        family.join(own, "node", "left")
-        .withColumn("common", F.col("n") - F.coalesce("own", F.lit(0)))
-        .where(F.col("common") >= _needed(F.col("n"), least, percent)).checkpoint()
+    open_hubs = family.groupBy("hub").agg(F.max("apart").alias("open")).where("open")
+    members = family.join(open_hubs, "hub", "left_semi").groupBy("node").agg(
+        F.first("n").alias("n"), F.first("group").alias("group"), F.max("apart").alias("apart")
+    ).checkpoint()
+    return links.union(_confirmed(_could_link(members, texts, percent), texts, percent))
+
+
+def _could_link(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a member that is ``apart`` and one of another ``group`` that may be similar.
+
+    With each set in the order of how rare its shingles are, the first one that two sets share has
+    all others behind it. So it must leave as many as two similar sets of their sizes share. What
+    comes later in a set needs no look-up, which spares nearly all of what many copies have in
+    common. Sizes are looked up in classes, as more must be shared with a larger set.
+    """
+    shingles = texts.join(members, "node", "left_semi").mapInArrow(_each_shingle, f"node {NODE}, shingle long")
+    times = shingles.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1")
+    common_first = Window.partitionBy("node").orderBy(F.desc("times"), F.desc("shingle"))
+    n, share = F.col("n"), percent / 100
+    ordered = (
+        shingles.join(times, "shingle").withColumn("left", F.row_number().over(common_first))
+        .join(members, "node").where(F.col("left") >= n * share).checkpoint()
     )
-    a, b = able.where("apart").alias("a"), able.alias("b")
-    more = a.join(
+    size_class = lambda size: F.floor(F.log(size) / log(SIZE_STEP))
+    reach = F.explode(F.sequence(size_class(n * share), size_class(n / share))).alias("class")
+    least_size = F.greatest(F.pow(F.lit(SIZE_STEP), "class") * 0.999, n * share)
+    a = ordered.where("apart").select("*", reach).where(F.col("left") >= _needed(n, least_size, percent) - 0.001)
+    b = ordered.withColumn("class", size_class(n))
+    a, b = a.alias("a"), b.alias("b")
+    return a.join(
         b,
-        (F.col("a.hub") == F.col("b.hub")) & (F.col("a.group") != F.col("b.group"))
-        & (~F.col("b.apart") | (F.col("a.node") < F.col("b.node")))
-        & (F.least("a.common", "b.common") >= _needed(F.col("a.n"), F.col("b.n"), percent)),
-    ).select(F.col("b.node").alias("hub"), "a.node")
-    return links.union(_confirmed(more.distinct(), texts, percent))
+        (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.class") == F.col("b.class"))
+        & (F.col("a.group") != F.col("b.group")) & (~F.col("b.apart") | (F.col("a.node") < F.col("b.node")))
+        & (F.least("a.left", "b.left") >= _needed(F.col("a.n"), F.col("b.n"), percent) - 0.001),
+    ).select(F.col("b.node").alias("hub"), "a.node").distinct()
 
 
 def near_duplicate_groups(documents: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
