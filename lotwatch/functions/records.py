@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.functions.columns import json_record
-from lotwatch.schemas import ENRICHED_FIELDS, FEED_FIELDS, RAW_COLUMNS
+from lotwatch.schemas import ENRICHED_FIELDS, FEED_FIELDS, RAW_COLUMNS, RAW_SCHEMA
 
 BLANK_PATTERN = r"^\s*$"
 
@@ -30,6 +30,7 @@ OK = "ok"
 BLANK = "blank"
 MALFORMED = "malformed"
 MISSING_REQUIRED = "missing_required"
+WRONG_TYPE = "wrong_type"
 
 REQUIRED_COLUMNS = ["timestamp", "CarParkID", "ingestion_time", "processing_time"]
 
@@ -132,8 +133,6 @@ def conform_raw(df: DataFrame) -> DataFrame:
 
     Missing columns become NULL; unknown ones are dropped.
     """
-    from lotwatch.schemas import RAW_SCHEMA
-
     present = set(df.columns)
     cols = []
     for field in RAW_SCHEMA.fields:
@@ -144,6 +143,21 @@ def conform_raw(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def split_wrong_types(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split records into those whose values fit the raw table's types and the rest.
+
+    The rest is returned as ``reason`` and ``text``, the record as JSON, for a quarantine.
+    """
+    fields = [field for field in RAW_SCHEMA if field.name in records.columns]
+    wrong = F.lit(False)
+    for field in fields:
+        value = F.col(field.name)
+        wrong = wrong | (value.isNotNull() & value.try_cast(field.dataType).isNull())
+    return records.where(~wrong), records.where(wrong).select(
+        F.lit(WRONG_TYPE).alias("reason"), json_record(*[field.name for field in fields]).alias("text")
+    )
+
+
 def enforce_required(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split conformed raw rows into those with all required fields and the rest.
 
@@ -169,5 +183,6 @@ __all__ = [
     "decode_json_text",
     "enforce_required",
     "is_blank",
+    "split_wrong_types",
     "variant_record",
 ]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lotwatch.plans.ingest import scheduled_feed_load
 from lotwatch.plans.marts import availability_fact, site_dimension
-from lotwatch.plans.quality import model_key_tests, require_no_rows
+from lotwatch.plans.quality import check_reconciliation, model_key_tests, require_no_rows
 from lotwatch.plans.reports import hourly_trends, time_category_report, utilization
 from lotwatch.plans.staging import staging
 from lotwatch.session import configure, new_run_folder
@@ -41,12 +41,13 @@ def materialize(df: DataFrame, name: str, kind: str = "table", path: str | None
 def model_refresh(spark: SparkSession, raw: DataFrame, models_path: str) -> DataFrame:
     """Rebuild all models, each replacing its previous contents; return their row counts.
 
-    Staging is written once and every other model reads that written table, so all of them
-    come from one consistent read of the raw table and the raw data is deduplicated once.
+    Staging is computed once and every other model reads it, so all of them come from one consistent
+    read of the raw table. The models are tested before any table is replaced: a repeated or missing
+    key, or a report that doesn't count every fact row, fails the run and leaves the old tables.
     """
     configure(spark)
     root = models_path.rstrip("/")
-    staged = materialize(staging(raw), "staging_observations", path=f"{root}/staging_observations")
+    staged = staging(raw).checkpoint()
     builders = {
         "carpark_dimension": site_dimension,
         "availability_fact": availability_fact,
@@ -54,9 +55,12 @@ def model_refresh(spark: SparkSession, raw: DataFrame, models_path: str) -> Data
         "hourly_trends": hourly_trends,
         "time_category_report": time_category_report,
     }
-    tables = {"staging_observations": staged}
-    for name, build in builders.items():
-        tables[name] = materialize(build(staged), name, path=f"{root}/{name}")
+    built = {"staging_observations": staged} | {name: build(staged).checkpoint() for name, build in builders.items()}
+    fact = built["availability_fact"]
+    require_no_rows(model_key_tests(built["carpark_dimension"], fact), "model keys")
+    reports = {name: built[name] for name in ("carpark_utilization", "hourly_trends", "time_category_report")}
+    require_no_rows(check_reconciliation(fact, reports), "report totals")
+    tables = {name: materialize(model, name, path=f"{root}/{name}") for name, model in built.items()}
     counts = [
         tables[name].agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("relation"), "row_count"
@@ -84,10 +88,6 @@ def feed_to_report(
     )
     models = f"{root}/models"
     model_refresh(spark, read_raw_table(spark, f"{root}/raw"), models)
-    dimension, fact = (
-        spark.read.parquet(f"{models}/{name}") for name in ("carpark_dimension", "availability_fact")
-    )
-    require_no_rows(model_key_tests(dimension, fact), "model keys")
     return spark.read.parquet(f"{models}/carpark_utilization")
 
 

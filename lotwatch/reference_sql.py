@@ -15,6 +15,7 @@ from lotwatch.plans import (
     planning,
     quality,
     reports,
+    series,
     staging,
 )
 
@@ -60,5 +61,7 @@ def oracle_queries() -> dict[str, str]:
         "dimension_history": history.DIMENSION_HISTORY_SQL,
         "full_carpark_periods": history.FULL_PERIODS_SQL,
         "hourly_occupancy_rate": planning.HOURLY_OCCUPANCY_SQL,
+        "free_on_arrival_chance": series.FREE_ON_ARRIVAL_SQL,
+        "area_lots_timeline": series.AREA_LOTS_TIMELINE_SQL,
         "nearby_alternatives": planning.NEARBY_ALTERNATIVES_SQL,
     }

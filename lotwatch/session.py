@@ -27,6 +27,8 @@ def configure(spark: SparkSession) -> SparkSession:
     conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+    # A record may repeat a field that no table has.
+    conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 
