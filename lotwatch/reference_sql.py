@@ -7,6 +7,7 @@ queries independently of the DataFrame plans, so the tests can compare the two.
 from __future__ import annotations
 
 from lotwatch.plans import (
+    aggregates,
     analytics,
     dashboard,
     history,
@@ -61,6 +62,7 @@ def oracle_queries() -> dict[str, str]:
         "dimension_history": history.DIMENSION_HISTORY_SQL,
         "full_carpark_periods": history.FULL_PERIODS_SQL,
         "hourly_occupancy_rate": planning.HOURLY_OCCUPANCY_SQL,
+        "dashboard_aggregates": aggregates.DASHBOARD_AGGREGATES_SQL,
         "free_on_arrival_chance": series.FREE_ON_ARRIVAL_SQL,
         "area_lots_timeline": series.AREA_LOTS_TIMELINE_SQL,
         "nearby_alternatives": planning.NEARBY_ALTERNATIVES_SQL,
