@@ -36,7 +36,8 @@ CODEC = pa.Codec("zstd", 9)
 
 PLACES = (("ids", "<i8"), ("texts", "<i8"), ("starts", "<i4"), ("counts", "<i4"))
 PACKED = "bucket int, segments int, size long, packed binary, known boolean"
-SPANS = "id long, text_hash long, since int, length int"
+# A removed string's first byte in the upper half of ``span``, its length in the lower one.
+SPANS = "id long, text_hash long, span long"
 
 
 class Segments(NamedTuple):
@@ -245,9 +246,8 @@ def _match(packed: pa.Table) -> pa.Table:
         places = Segments(*(np.concatenate(columns) for columns in zip(*parts)))
         found.append(_earlier(places, np.frombuffer(b"".join(texts), np.uint8)))
     every = [np.concatenate(columns) for columns in zip(*found)]
-    return pa.table(dict(zip(("id", "text_hash", "since", "length"), (
-        every[0].astype(np.int64), every[1].astype(np.int64), every[2].astype(np.int32), every[3].astype(np.int32)
-    ))))
+    ids, hashes, starts, lengths = (column.astype(np.int64) for column in every)
+    return pa.table({"id": ids, "text_hash": hashes, "span": (starts << 32) | lengths})
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -259,10 +259,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first, end = int(at[row]), int(at[row + 1])
             runs: list[list[int]] = []
             if spans.is_valid and len(spans):
-                since = spans.values.field("since").to_numpy()
-                order = np.argsort(since, kind="stable")
-                since = since[order]
-                until = np.maximum.accumulate(since + spans.values.field("length").to_numpy()[order])
+                packed = np.sort(spans.values.to_numpy())
+                since = packed >> 32
+                until = np.maximum.accumulate(since + (packed & 0xFFFFFFFF))
                 heads = np.flatnonzero(np.append(True, since[1:] > until[:-1]))
                 runs = np.column_stack([since[heads], until[np.append(heads[1:], len(since)) - 1]]).tolist()
             removed.append([{"since": a, "until": b} for a, b in runs])
@@ -298,7 +297,7 @@ def remove_common_strings(documents: DataFrame) -> DataFrame:
         texts.select("id", "text_hash", "text")
         .mapInArrow(_deal(max(partitions, -(-size // BUCKET_BYTES))), PACKED)
         .groupBy("bucket").applyInArrow(_match, SPANS)
-        .groupBy("id", "text_hash").agg(F.collect_list(F.struct("since", "length")).alias("spans"))
+        .groupBy("id", "text_hash").agg(F.collect_list("span").alias("spans"))
     )
     return texts.join(spans, ["id", "text_hash"], "left").select("doc_id", "text", "spans").mapInArrow(
         _cut, "doc_id long, n_bytes long, removed array<struct<since:long,until:long>>, kept binary"
