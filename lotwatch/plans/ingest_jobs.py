@@ -11,7 +11,7 @@ from lotwatch.sources import lake as L
 from lotwatch.sources.feed import feed_profile, feed_records
 from lotwatch.sources.raw_table import read_raw_table
 from lotwatch.sources.tables import read_table
-from lotwatch.sources.topic import decode_messages, message_values
+from lotwatch.sources.topic import decode_messages, write_topic
 from lotwatch.streaming.messages import (
     arrival_delay_profile,
     late_arrival_flags,
@@ -36,8 +36,10 @@ def feed_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def message_publish_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The messages a publish of the landed responses sends, one JSON value per record."""
-    return message_values(feed_records(read_table(spark, tables_dir, "feed_responses")))
+    """Publish the landed responses' records to files in place of a broker, and return the messages."""
+    folder = new_run_folder(spark, "published")
+    write_topic(feed_records(read_table(spark, tables_dir, "feed_responses")), sink="parquet", path=folder)
+    return spark.read.parquet(folder)
 
 
 def scheduled_feed_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
