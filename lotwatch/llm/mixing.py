@@ -4,9 +4,12 @@ A source of ``source_size`` words with a target of ``target`` words takes each o
 ``target / source_size`` times on average. The whole part of that number is certain. The fraction is
 settled by pivotal rounding: two documents with open fractions exchange words, in a random direction
 that keeps every document's expected copies, until one of them is in or out. The number of words a
-source takes therefore stays at its target up to the length of the last open document, and long
-documents go first so that a short one is left. Documents are settled in blocks, one open document
-per block goes on to the next level, and a few levels form a reduction tree over any number of rows.
+source takes therefore stays at its target up to the length of the last open document.
+
+So that a short document is the last one, those that are long for their source are settled first, the
+longest before the others. Each exchanges words with all that are left of its source together. Only
+few documents can be long for their source. The others are settled in blocks, one open document per
+block goes on to the next level, and a few levels form a reduction tree over any number of rows.
 """
 
 from __future__ import annotations
@@ -21,6 +24,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 MAX_COPIES = 3
 BLOCK_ROWS = 256
 SALTS = 256
+# A document is long if it holds more than this part of its source's words, so fewer than 1024 are.
+LONG_PART = 1 / 1024
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 
 
@@ -82,10 +87,53 @@ def _settle(items: Column, seed: int) -> Column:
     return F.aggregate(F.slice(items, 2, F.greatest(F.size(items) - 1, F.lit(0))), start, pair)
 
 
+def _settle_long(items: Column, size: Column, target: Column, max_copies: float, seed: int) -> Column:
+    """Copies of each long document of a source, and the words left to take from the others.
+
+    Each document's turn starts with the share that the open part of the source has by then. A choice
+    that would leave the rest with less than nothing or more than its limit to take gives way to the
+    other one; where both would, the nearer one counts.
+    """
+
+    def turn(state: Column, item: Column) -> Column:
+        share = F.least(state["wanted"] / state["open"], F.lit(float(max_copies)))
+        whole = F.floor(share)
+        chance = F.pmod(F.xxhash64(F.lit(seed), item["id"]), F.lit(1 << 52)) / F.lit(1 << 52)
+        rest = state["open"] - item["size"]
+        can_rise = state["wanted"] >= (whole + 1) * item["size"]
+        can_fall = state["wanted"] - whole * item["size"] <= rest * max_copies
+        more = (share > whole) & (
+            F.when(can_rise & can_fall, chance < share - whole)
+            .when(can_rise | can_fall, can_rise)
+            .otherwise(share - whole >= 0.5)
+        )
+        copies = whole + more.cast("long")
+        settled = F.struct(item["id"].alias("id"), copies.alias("copies"))
+        return F.struct(
+            F.greatest(state["wanted"] - copies * item["size"], F.lit(0.0)).alias("wanted"),
+            rest.alias("open"), F.concat(state["settled"], F.array(settled)).alias("settled"),
+        )
+
+    nothing = F.expr("cast(array() as array<struct<id:struct<doc_id:bigint,size:bigint,rows:bigint>,copies:bigint>>)")
+    start = F.struct(target.alias("wanted"), size.cast("double").alias("open"), nothing.alias("settled"))
+    return F.aggregate(items, start, turn)
+
+
 def _item(of: Column, mass: Column) -> Column:
     return F.struct(of["size"].alias("size"), mass.alias("mass"), of["id"].alias("id"))
 
 
+def _with_source(documents: DataFrame, sources: DataFrame) -> DataFrame:
+    """Join what is known of each source to its documents; a large source is spread over many tasks."""
+    salt = F.pmod(F.xxhash64("doc_id", "size"), F.lit(SALTS))
+    spread = sources.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    same = F.col("named").eqNullSafe(F.col("source")) & (F.col("salt") == F.col("part"))
+    return (
+        documents.withColumnRenamed("source", "named").withColumn("salt", salt)
+        .join(spread, same).drop("named", "salt", "part")
+    )
+
+
 def mix_sources(
     documents: DataFrame, weights: DataFrame, max_copies: float = MAX_COPIES, seed: int = 1
 ) -> DataFrame:
@@ -110,19 +158,31 @@ def mix_sources(
     ).checkpoint()
     most = targets.agg(F.max("documents")).first()[0] or 0
 
-    salt = F.pmod(F.xxhash64("doc_id", "size"), F.lit(SALTS))
-    spread = targets.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    share = F.least(F.try_divide("target", "source_size"), F.lit(float(max_copies)))
-    shared = (
-        distinct.withColumnRenamed("source", "named")
-        .withColumn("salt", salt)
-        .join(spread, F.col("named").eqNullSafe(F.col("source")) & (F.col("salt") == F.col("part")))
-        .withColumn("share", F.when(F.col("source_size") > 0, share).otherwise(0.0))
+    words = F.col("size") * F.col("rows")
+    known = ["source", "source_size", "target", "documents"]
+    shared = _with_source(distinct, targets.select(*known))
+    is_long = words > F.col("source_size") * F.lit(LONG_PART)
+    long_item = F.struct(
+        words.cast("double").alias("size"), F.struct("doc_id", "size", "rows").alias("id")
+    )
+    long_ones = (
+        shared.where(is_long).groupBy(*known)
+        .agg(F.reverse(F.array_sort(F.collect_list(long_item))).alias("items"))
+        .withColumn("state", _settle_long(F.col("items"), F.col("source_size"), F.col("target"), max_copies, seed))
+        .drop("items").checkpoint()
+    )
+    rest = long_ones.select(F.col("source").alias("named"), "state.wanted", "state.open")
+    left = targets.join(rest, F.col("source").eqNullSafe(F.col("named")), "left").select(
+        *known, F.coalesce("wanted", "target").alias("wanted"), F.coalesce("open", "source_size").alias("open")
+    )
+    share = F.least(F.try_divide("wanted", "open"), F.lit(float(max_copies)))
+    whole = (
+        _with_source(distinct, left).where(~is_long)
+        .withColumn("share", F.coalesce(share, F.lit(0.0)))
         .withColumn("whole", F.floor("share"))
+        .select("doc_id", "size", "rows", *known, "share", "whole")
     )
-    kept = ["source", "source_size", "target", "documents", "share", "whole"]
-    whole = shared.select("doc_id", "size", "rows", *kept)
-    words = F.col("size") * F.col("rows")
+    kept = [*known, "share", "whole"]
     fraction = F.col("share") - F.col("whole")
     level = whole.where((words > 0) & (fraction > 0)).select(
         *kept,
@@ -132,9 +192,7 @@ def mix_sources(
             F.struct("doc_id", "size", "rows").alias("id"),
         ).alias("item"),
     )
-    settled = [
-        whole.where((words == 0) | (fraction == 0)).withColumn("taken", F.lit(False))
-    ]
+    settled = [whole.where((words == 0) | (fraction == 0)).withColumn("taken", F.lit(False))]
     width = BLOCK_ROWS
     while True:
         blocks = F.ceil(F.col("documents") / F.lit(width))
@@ -156,10 +214,12 @@ def mix_sources(
     every = settled[0]
     for part in settled[1:]:
         every = every.unionByName(part)
+    columns = ["doc_id", "size", "rows", *known]
     copies = (F.col("whole") + F.col("taken").cast("long")).alias("copies")
+    of_long = long_ones.select(*known, F.explode("state.settled").alias("one")).select("one.id.*", *known, "one.copies")
     each_row = F.explode(F.sequence(F.lit(1), F.col("rows")))
-    return every.withColumn("row", each_row).select(
-        "doc_id", "source", "size", "source_size", "target", copies
+    return every.select(*columns, copies).unionByName(of_long).withColumn("row", each_row).select(
+        "doc_id", "source", "size", "source_size", "target", "copies"
     )
 
 

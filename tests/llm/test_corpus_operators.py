@@ -147,6 +147,23 @@ def test_a_mix_keeps_to_its_targets_and_repeats_itself(spark):
     assert first == sorted(mix_sources(sized, ranked_weights(sized)).collect(), key=lambda r: r.doc_id)
 
 
+def test_long_documents_keep_small_sources_near_their_targets(spark):
+    rows = [(i, "a", 5000 if i == 0 else i % 9 + 1) for i in range(900)]
+    rows += [(1000 + i, "b", 900 + i if i < 4 else 20 - i % 3) for i in range(300)]
+    rows += [(2000, "c", 700), (3000, None, 0), (3001, None, 40), (3001, None, 40)]
+    sized = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    for seed in range(4):
+        taken, target = defaultdict(int), {}
+        mixed = mix_sources(sized, ranked_weights(sized), seed=seed).collect()
+        assert sorted((r.doc_id, r.source or "", r.size) for r in mixed) == sorted((i, s or "", n) for i, s, n in rows)
+        for r in mixed:
+            assert 0 <= r.copies <= 3
+            taken[r.source] += r.copies * r.size
+            target[r.source] = r.target
+        # A source of one document can only come as near as half of it.
+        assert all(abs(taken[s] - target[s]) <= {"a": 9, "b": 20, "c": 350, None: 40}[s] for s in target)
+
+
 def test_targets_stop_at_the_limit_and_share_the_excess(spark):
     sources = spark.createDataFrame([("a", 10, 5.0), ("b", 60, 2.0), ("c", 30, 1.0)],
                                     "source string, source_size long, weight double")
