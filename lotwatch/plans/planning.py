@@ -74,32 +74,39 @@ def _cube(radius_km: float) -> list[Column]:
     return [F.floor(axis * EARTH_RADIUS_KM / (radius_km * 1.001)) for axis in axes]
 
 
-def nearby_alternatives(
-    requests: DataFrame, staged: DataFrame, radius_km: float = 5.0, k: int = 3, min_lots: float = 1.0
-) -> DataFrame:
-    """The nearest other car parks likely to have free lots at each request's hour.
+def nearby_carparks(staged: DataFrame, asking: DataFrame, radius_km: float) -> DataFrame:
+    """The other car parks within the radius of each ``CarParkID`` in ``asking``, with the distance.
 
-    Car parks are compared only with those in touching cubes of space, once per car park and hour
-    asked about; repeated questions look up the same answer. Requests without a time, or about car
-    parks without a place, get no row.
+    Car parks are compared only with those in touching cubes of space.
     """
-    asked = requests.select("request_id", "CarParkID", C.local_hour("target_time").alias("hour_of_day"))
-    questions = asked.where("hour_of_day is not null").select("CarParkID", "hour_of_day").distinct()
     places = carpark_places(staged).select("*", *[c.alias(n) for c, n in zip(_cube(radius_km), "xyz", strict=True)])
     others = places.select(
         F.col("CarParkID").alias("alternative_id"), F.col("Latitude").alias("lat"),
         F.col("Longitude").alias("lon"), "x", "y", "z",
     )
-    around = places.join(questions, "CarParkID", "left_semi")
+    around = places.join(asking, "CarParkID", "left_semi")
     for axis in "xyz":
         around = around.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
     distance = _distance_km(F.col("Latitude"), F.col("Longitude"), F.col("lat"), F.col("lon"))
-    near = (
+    return (
         around.join(others, ["x", "y", "z"])
         .where(F.col("CarParkID") != F.col("alternative_id"))
         .select("CarParkID", "alternative_id", distance.alias("distance_km"))
         .where(F.col("distance_km") <= radius_km)
     )
+
+
+def nearby_alternatives(
+    requests: DataFrame, staged: DataFrame, radius_km: float = 5.0, k: int = 3, min_lots: float = 1.0
+) -> DataFrame:
+    """The nearest other car parks likely to have free lots at each request's hour.
+
+    Neighbours are sought once per car park and hour asked about; repeated questions look up the same
+    answer. Requests without a time, or about car parks without a place, get no row.
+    """
+    asked = requests.select("request_id", "CarParkID", C.local_hour("target_time").alias("hour_of_day"))
+    questions = asked.where("hour_of_day is not null").select("CarParkID", "hour_of_day").distinct()
+    near = nearby_carparks(staged, questions, radius_km)
     free = site_hour_profile(staged).where(F.col("avg_available_lots") >= min_lots).select(
         F.col("CarParkID").alias("alternative_id"), "hour_of_day",
         F.col("avg_available_lots").alias("expected_available_lots"),

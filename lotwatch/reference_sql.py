@@ -17,6 +17,7 @@ from lotwatch.plans import (
     quality,
     reports,
     series,
+    shortages,
     staging,
 )
 
@@ -66,4 +67,5 @@ def oracle_queries() -> dict[str, str]:
         "free_on_arrival_chance": series.FREE_ON_ARRIVAL_SQL,
         "area_lots_timeline": series.AREA_LOTS_TIMELINE_SQL,
         "nearby_alternatives": planning.NEARBY_ALTERNATIVES_SQL,
+        "shortage_hotspots": shortages.SHORTAGE_HOTSPOTS_SQL,
     }
