@@ -168,21 +168,27 @@ def top_inner_products(candidates: DataFrame, queries: DataFrame, k: int = TOP)
     query_count, query_width = asked.agg(F.count("*"), F.max(F.size("values"))).first()
     width = max(width or 1, query_width or 1)
     blocks, query_blocks = -(-rows // BLOCK_ROWS) or 1, -(-query_count // BLOCK_QUERIES) or 1
+    # A small index has few blocks. Copies of each then share out the queries.
+    partitions = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = min(query_blocks, -(-partitions // blocks))
     index = (
         candidates.withColumn("block", F.pmod(F.xxhash64("vec_id", "values"), F.lit(blocks)).cast("int"))
         .groupBy("block")
         .applyInPandas(_build(width), "block int, ids binary, low long, bits long, slices binary")
+        .withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
     )
     packed = (
         asked.withColumn("query_block", F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)))
         .groupBy("query_block")
         .applyInPandas(_pack_queries(width), "query_block long, query_ids binary, queries binary")
+        .withColumn("copy", (F.col("query_block") % copies).cast("int"))
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     )
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    # Spark takes the queries for as small as they were before each block got them, and would send
+    # them all through the driver.
     return (
-        index.join(packed, "block")
-        .repartition("block", "query_block")
+        index.join(packed.hint("merge"), ["block", "copy"])
         .mapInPandas(_search(width, k), "query_id long, vec_id long, score long")
         .withColumn("rank", F.row_number().over(best))
         .where(F.col("rank") <= k)

@@ -231,6 +231,14 @@ def test_search_equals_all_inner_products(spark):
     assert top_inner_products(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_queries_reach_the_index_without_passing_through_the_driver(spark):
+    table = quantised(spark.range(600).selectExpr("id as vec_id", "array(id % 7, id % 5, 1) as embedding"))
+    found = top_inner_products(table, table)
+    assert len(found.collect()) == 3000
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan.split("Initial Plan")[0]
+
+
 def test_languages_and_quality_of_held_out_documents(spark, small_dir, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     model = train_language_model(docs.where("doc_id % 2 = 0"))
