@@ -7,6 +7,9 @@ neighbours have in common gives the tree of common prefixes: every node is a gro
 begin alike, with all their places. Groups whose places all follow the same byte are left out, as the
 group that starts there covers them.
 
+Of the 8 bytes, common ones count as highest, so no bucket gets all text around a frequent word. Which
+ones are common comes from a sample. It only decides where strings meet, not which strings are found.
+
 Segments that repeat within the texts a task has at hand are settled there. A passage that a third of
 all documents share so reaches its bucket once for every 4 MB of text, not once per document.
 """
@@ -31,6 +34,12 @@ REACH = LENGTH - ANCHOR + 1
 PIECE = 1 << 16
 ROWS = 1 << 14
 BUCKET_BYTES = 4 << 20
+# Strings that a bucket sorts at once.
+STRINGS = 1 << 20
+# Anchors fall into cells by their lowest bits. A cell with more than this share of all text is common.
+CELLS = 1 << 20
+COMMON_SHARE = 1e-5
+SAMPLE_BYTES = 16 << 20
 NO_ID = np.iinfo(np.int64).max
 CODEC = pa.Codec("zstd", 9)
 
@@ -52,12 +61,40 @@ class Segments(NamedTuple):
         return Segments(*(column[rows] for column in self))
 
 
-def _anchors(data: np.ndarray) -> np.ndarray:
-    """The lowest hash of 8 bytes within every 50 bytes."""
+def _eights(data: np.ndarray) -> np.ndarray:
+    """The hash of every 8 bytes."""
+    return mix(np.ndarray(len(data) - ANCHOR + 1, "<u8", data, strides=(1,)))
+
+
+def _cells(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & np.uint64(CELLS - 1)).astype(np.int64)
+
+
+def _find_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(CELLS, np.int64)
+    for batch in text_slices(batches):
+        data, _ = text_buffers(batch["text"])
+        for first in range(0, len(data) - ANCHOR + 1, CELLS):
+            own = np.ascontiguousarray(data[first : first + CELLS + ANCHOR - 1])
+            counts += np.bincount(_cells(_eights(own)), minlength=CELLS)
+    yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(counts > COMMON_SHARE * counts.sum()))], ["cell"])
+
+
+def _common_cells(texts: DataFrame, size: int) -> np.ndarray:
+    """Whether each cell is common, from about ``SAMPLE_BYTES`` of the texts' ``size`` bytes."""
+    sample = texts.select("text").sample(min(1.0, SAMPLE_BYTES / max(size, 1)), seed=1)
+    out = np.zeros(CELLS, bool)
+    out[[row.cell for row in sample.repartition(1).mapInArrow(_find_common, "cell long").collect()]] = True
+    return out
+
+
+def _anchors(data: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """The lowest hash of 8 bytes within every 50 bytes, where ``common`` cells count as highest."""
     out = np.empty(max(len(data) - LENGTH + 1, 0), np.uint64)
     for first in range(0, len(out), PIECE):
         own = np.ascontiguousarray(data[first : first + PIECE + LENGTH - 1])
-        values = mix(np.ndarray(len(own) - 7, "<u8", own, strides=(1,)))
+        values = _eights(own)
+        values = (values >> np.uint64(1)) | (common[_cells(values)].astype(np.uint64) << np.uint64(63))
         reach = 1
         while reach < REACH:
             step = min(reach, REACH - reach)
@@ -67,9 +104,11 @@ def _anchors(data: np.ndarray) -> np.ndarray:
     return out
 
 
-def _segments(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _segments(
+    data: np.ndarray, at: np.ndarray, common: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First byte and number of strings of each segment, and its anchor. None crosses texts."""
-    anchors = _anchors(data)
+    anchors = _anchors(data, common)
     inside = np.ones(len(anchors) + 1, bool)
     ends = at[1:][np.diff(at) > 0]
     crossing = (ends[:, None] - np.arange(1, LENGTH)).ravel()
@@ -107,14 +146,15 @@ def _unpacked(row: dict) -> tuple[Segments, bytes]:
     return Segments(*columns), whole[at:]
 
 
-def _deal(buckets: int):
+def _deal(buckets: int, common_bits: bytes):
     schema = pa.schema([("bucket", pa.int32()), ("segments", pa.int32()), ("size", pa.int64()),
                         ("packed", pa.binary()), ("known", pa.bool_())])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = np.unpackbits(np.frombuffer(common_bits, np.uint8)).astype(bool)
         for batch in text_slices(batches):
             data, at = text_buffers(batch["text"])
-            first, counts, anchors = _segments(data, at)
+            first, counts, anchors = _segments(data, at, common)
             if not len(first):
                 continue
             row = np.searchsorted(at, first, side="right") - 1
@@ -183,14 +223,36 @@ def _suffix_array(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tup
 
 
 def _earlier(places: Segments, data: np.ndarray) -> Segments:
-    """The places of all strings that an earlier document has too; counts are their lengths here."""
-    nothing = places.take(np.zeros(0, np.int64))
+    """The places of all strings that an earlier document has too; counts are their lengths here.
+
+    Equal strings have one hash, so those of a share of all hashes are looked at together. This keeps
+    memory low however many strings there are.
+    """
+    firsts = np.cumsum(places.counts, dtype=np.int64) - places.counts
     sizes = places.counts.astype(np.int64) + LENGTH - 1
     offsets = np.cumsum(sizes) - sizes
-    segment = np.repeat(np.arange(len(sizes)), places.counts)
-    step = np.arange(len(segment)) - np.repeat(np.cumsum(places.counts) - places.counts, places.counts)
+    segment = np.repeat(np.arange(len(sizes), dtype=np.int32), places.counts)
+    hashes = np.empty(len(segment), np.uint64)
+    for first in range(0, len(segment), PIECE):
+        own = segment[first : first + PIECE]
+        starts = offsets[own] + np.arange(first, first + len(own)) - firsts[own]
+        hashes[first : first + PIECE] = span_hashes(data, starts, starts + LENGTH, SPACED.codes)
+    parts = np.uint64(-(-len(segment) // STRINGS))
+    found = []
+    for part in range(int(parts)):
+        own = np.flatnonzero(hashes % parts == part) if parts > 1 else np.arange(len(segment))
+        found.append(_earlier_of(places, data, offsets, hashes[own], segment[own], own - firsts[segment[own]]))
+    return Segments(*(np.concatenate(columns) for columns in zip(*found)))
+
+
+def _earlier_of(
+    places: Segments, data: np.ndarray, offsets: np.ndarray, hashes: np.ndarray, segment: np.ndarray, step: np.ndarray
+) -> Segments:
+    """The same for the strings that start ``step`` bytes into the given segments."""
+    nothing = places.take(np.zeros(0, np.int64))
+    if not len(segment):
+        return nothing
     starts = offsets[segment] + step
-    hashes = span_hashes(data, starts, starts + LENGTH, SPACED.codes)
     order = hash_order(hashes)
     same = np.diff(hashes[order]) == 0
     shared = np.append(same, False) | np.append(False, same)
@@ -209,7 +271,7 @@ def _earlier(places: Segments, data: np.ndarray) -> Segments:
         return nothing
 
     starts, segment, step = starts[chosen], segment[chosen], step[chosen]
-    order, common = _suffix_array(data, starts, (offsets + sizes)[segment])
+    order, common = _suffix_array(data, starts, offsets[segment] + places.counts[segment] + LENGTH - 1)
     starts, segment, step = starts[order], segment[order], step[order]
     nodes = np.array(list(common_prefix_groups(common.tolist(), LENGTH)), np.int64).reshape(-1, 3)
     ids = places.ids[segment]
@@ -292,10 +354,11 @@ def remove_common_strings(documents: DataFrame) -> DataFrame:
         F.when(doc_id.isNull(), text_hash).otherwise(text_hash.bitwiseAND(0xFFFFFFFF)).alias("text_hash"), "text",
     )
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    common = np.packbits(_common_cells(texts, size)).tobytes()
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spans = (
         texts.select("id", "text_hash", "text")
-        .mapInArrow(_deal(max(partitions, -(-size // BUCKET_BYTES))), PACKED)
+        .mapInArrow(_deal(max(partitions, -(-size // BUCKET_BYTES)), common), PACKED)
         .groupBy("bucket").applyInArrow(_match, SPANS)
         .groupBy("id", "text_hash").agg(F.collect_list("span").alias("spans"))
     )

@@ -2,8 +2,10 @@
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from lotwatch.llm import common_strings
 from lotwatch.llm.common_strings import common_prefix_groups, remove_common_strings
 from tests.llm.corpus import documents, odd_documents, sentence
 
@@ -39,6 +41,34 @@ def test_what_is_left_equals_a_search_for_every_string(spark):
         assert all(a.until < b.since for a, b in zip(r.removed, r.removed[1:]))
 
 
+def test_a_frequent_word_does_not_gather_the_text_around_it(spark):
+    rng = random.Random(4)
+    made_up = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(20_000)]
+    frequent = min(made_up, key=lambda word: common_strings._eights(np.frombuffer(word.encode(), np.uint8))[0])
+    text = " ".join(x for word in made_up for x in (word, rng.choice(made_up), frequent))
+    common = common_strings._common_cells(documents(spark, [text]), len(text))
+    data = np.frombuffer(text.encode(), np.uint8)
+    _, counts, anchors = common_strings._segments(data, np.array([0, len(data)]), common)
+    _, which = np.unique(anchors, return_inverse=True)
+    assert np.bincount(which, counts).max() < 0.01 * len(data)
+
+
+def test_many_strings_are_compared_in_parts_with_the_same_result(monkeypatch):
+    rng = np.random.default_rng(5)
+    data = np.tile(rng.integers(97, 123, 90, np.uint8), 6)
+    places = common_strings.Segments(np.arange(6), np.arange(6), np.zeros(6, np.int32), np.full(6, 41, np.int32))
+
+    def found():
+        out = common_strings._earlier(places, data)
+        return {i: (s.min(), (s + c).max()) for i in range(6) if len(s := out.starts[out.ids == i])
+                for c in [out.counts[out.ids == i]]}
+
+    whole = found()
+    assert whole == {i: (0, 90) for i in range(1, 6)}
+    monkeypatch.setattr(common_strings, "STRINGS", 20)
+    assert found() == whole
+
+
 def test_odd_and_missing_rows(spark):
     rows = remove_common_strings(odd_documents(spark)).collect()
     assert len(rows) == 9
