@@ -9,9 +9,11 @@ from lotwatch.operators.latest import SERIES_KEY
 from lotwatch.plans.history import full_periods
 from lotwatch.plans.planning import carpark_places, nearby_carparks
 from lotwatch.plans.staging import staging_from_tables, with_staging
+from lotwatch.session import shared_root
 
 RADIUS_KM = 5.0
 GREATEST_AGE_SECONDS = 30 * 60
+FIRST_CHOICES = 8
 
 
 def newest_lots(questions: DataFrame, staged: DataFrame, greatest_age: int) -> DataFrame:
@@ -41,6 +43,21 @@ def newest_lots(questions: DataFrame, staged: DataFrame, greatest_age: int) -> D
     )
 
 
+def served_periods(full: DataFrame, near: DataFrame, staged: DataFrame, greatest_age: int) -> DataFrame:
+    """The periods of ``full`` for which one of the ``near`` car parks had reported a free lot."""
+    choices = full.join(near.select(*SERIES_KEY, "alternative_id"), SERIES_KEY)
+    questions = choices.select(
+        F.col("alternative_id").alias("CarParkID"), "LotType", F.col("full_from").alias("asked_at")
+    ).distinct()
+    free = newest_lots(questions, staged, greatest_age).where("lots >= 1").select(
+        F.col("CarParkID").alias("alternative_id"), "LotType", F.col("asked_at").alias("full_from")
+    )
+    return (
+        choices.join(free, ["alternative_id", "LotType", "full_from"], "left_semi")
+        .select(*SERIES_KEY, "full_from").distinct()
+    )
+
+
 def shortage_hotspots(
     staged: DataFrame, radius_km: float = RADIUS_KM, greatest_age: int = GREATEST_AGE_SECONDS
 ) -> DataFrame:
@@ -49,20 +66,24 @@ def shortage_hotspots(
     A period is served if, when it began, another car park within the radius had reported a free lot
     of the same type at most ``greatest_age`` seconds before. Lots of no type and car parks without a
     place are left out. Series with more unserved periods come first; ties share a priority.
+
+    The nearest car parks serve most periods. Only what they leave is asked of all the others, as every
+    period times every car park nearby would grow with the square of the car parks.
     """
-    full = full_periods(staged).where("LotType is not null").select(*SERIES_KEY, "full_from")
-    near = nearby_carparks(staged, full, radius_km).select("CarParkID", "alternative_id")
-    choices = full.join(near, "CarParkID")
-    questions = choices.select(
-        F.col("alternative_id").alias("CarParkID"), "LotType", F.col("full_from").alias("asked_at")
-    ).distinct()
-    free = newest_lots(questions, staged, greatest_age).where("lots >= 1").select(
-        F.col("CarParkID").alias("alternative_id"), "LotType", F.col("asked_at").alias("full_from")
-    )
-    served = (
-        choices.join(free, ["alternative_id", "LotType", "full_from"], "left_semi")
-        .groupBy(*SERIES_KEY).agg(F.count_distinct("full_from").alias("served"))
+    shared_root(staged.sparkSession)
+    full = full_periods(staged).where("LotType is not null").select(*SERIES_KEY, "full_from").checkpoint()
+    offers = staged.where("AvailableLots is not null").select(F.col("CarParkID").alias("alternative_id"), "LotType")
+    nearest = Window.partitionBy(*SERIES_KEY).orderBy("distance_km", "alternative_id")
+    near = (
+        nearby_carparks(staged, full, radius_km)
+        .join(full.select(*SERIES_KEY).distinct(), "CarParkID")
+        .join(offers.distinct(), ["alternative_id", "LotType"])
+        .withColumn("choice", F.row_number().over(nearest))
     )
+    first = served_periods(full, near.where(F.col("choice") <= FIRST_CHOICES), staged, greatest_age).checkpoint()
+    left = full.join(first, [*SERIES_KEY, "full_from"], "left_anti")
+    others = served_periods(left, near.where(F.col("choice") > FIRST_CHOICES), staged, greatest_age)
+    served = first.unionByName(others).groupBy(*SERIES_KEY).agg(F.count("*").alias("served"))
     placed = carpark_places(staged)
     counts = full.join(placed, "CarParkID", "left_semi").groupBy(*SERIES_KEY).agg(F.count("*").alias("full_periods"))
     unserved = F.col("full_periods") - F.coalesce("served", F.lit(0))

@@ -1,6 +1,6 @@
 """Full car parks without a free lot nearby, on a small worked example."""
 
-from lotwatch.plans.shortages import shortage_hotspots
+from lotwatch.plans.shortages import FIRST_CHOICES, shortage_hotspots
 from lotwatch.plans.staging import staging
 from tests.rows import raw_frame, ts
 
@@ -26,3 +26,15 @@ def test_only_a_recent_free_lot_of_the_same_type_nearby_counts(spark):
     result = {(r.CarParkID, r.LotType): tuple(r)[2:] for r in shortage_hotspots(staging(raw_frame(spark, rows))).collect()}
     # When "near" was full at 02:00, "full" had no free lot either.
     assert result == {("full", "C"): (4, 3, 0.75, 1), ("near", "C"): (1, 1, 1.0, 2)}
+
+
+def test_farther_car_parks_serve_what_the_nearest_leave(spark):
+    def reading(park, lots, north):
+        return {"timestamp": ts("2025-03-15 01:00:00"), "CarParkID": park, "LotType": "C", "AvailableLots": lots,
+                "Latitude": 1.30 + north, "Longitude": 103.80}
+
+    rows = [reading("full", 0, 0.0), reading("last", 3, 0.03)]
+    rows += [reading(f"near{i}", 0, 0.0001 * (i + 1)) for i in range(FIRST_CHOICES + 1)]
+    result = shortage_hotspots(staging(raw_frame(spark, rows))).collect()
+    assert len(result) == FIRST_CHOICES + 2
+    assert {tuple(r)[2:] for r in result} == {(1, 0, 0.0, 1)}
