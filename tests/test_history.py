@@ -5,6 +5,7 @@ import pytest
 from lotwatch.plans.history import dimension_history, full_periods
 from lotwatch.plans.marts import site_dimension
 from lotwatch.plans.staging import staging
+from lotwatch.sources.tables import read_table
 from tests.rows import raw_frame, ts
 
 READINGS = [
@@ -40,3 +41,13 @@ def test_current_versions_are_the_dimension(staged):
 def test_full_periods_span_days_and_skip_missing_counts(staged):
     rows = full_periods(staged).where("LotType = 'C'").orderBy("full_from").collect()
     assert [(r.readings, r.full_seconds) for r in rows] == [(3, 51 * 3600.0), (1, None)]
+
+
+def test_a_large_file_is_read_by_several_tasks(spark, scratch):
+    rows = spark.range(0, 4_000_000, 1, 1).selectExpr("rand(1) as value")
+    rows.write.option("parquet.block.size", 4 << 20).parquet(f"{scratch}/readings.parquet")
+    spark.conf.set("spark.sql.files.minPartitionNum", 1)
+    try:
+        assert read_table(spark, scratch, "readings").rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
