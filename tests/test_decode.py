@@ -1,6 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
-from lotwatch.functions.records import decode_json_text
+from lotwatch.functions.records import decode_json_text, usual_type
+from lotwatch.schemas import ENRICHED_FIELDS
 from lotwatch.sources.feed import explode_feed, feed_profile, feed_records
 
 
@@ -90,3 +92,20 @@ def test_feed_profile(spark):
     assert rows[1]["records"] == 0 and rows[1]["area_list"] == []
     assert not rows[2]["valid_body"] and rows[2]["records"] == 0
     assert rows[3]["distinct_areas"] == 11 and rows[3]["area_list"] is None
+
+
+def test_one_look_at_the_type_settles_a_usual_record_and_no_other(spark):
+    # Made-up records; the last three have a wrong type, an unknown field and a nested one.
+    texts = ['{"CarParkID": "1", "AvailableLots": 5, "Latitude": 1.25, "Area": null}', '{"timestamp": "2025-03-10T23:30:00"}',
+             '{"CarParkID": 1}', '{"CarParkID": "1", "x: STRING, Area": 2}', '{"CarParkID": {"Area": "a"}}']
+    types = spark.createDataFrame([(text,) for text in texts], "t string").select(
+        F.schema_of_variant(F.parse_json("t")).rlike(usual_type(ENRICHED_FIELDS)))
+    assert [row[0] for row in types.collect()] == [True, True, False, False, False]
+
+
+def test_times_are_read_alike_in_the_usual_form_and_in_others(spark):
+    texts = ["2025-03-10T23:30:00", "2025-03-10T23:30:00.250000", "2025-03-10T23:30:00.25", "2025-02-30T00:00:00",
+             "2025-03-10T24:00:00", "2025-03-10 23:30:00", "2025-03-10"]
+    rows = spark.createDataFrame([(i, '{"CarParkID": "1", "timestamp": "%s"}' % t) for i, t in enumerate(texts)], "i int, t string")
+    found = decode_json_text(rows, "t").orderBy("i").select("decode_status", F.unix_micros("timestamp") % 1_000_000).collect()
+    assert [tuple(row) for row in found] == [("ok", 0), ("ok", 250000), ("ok", 250000)] + [("malformed", None)] * 4
