@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.functions import columns as C
-from lotwatch.functions.records import MALFORMED, MISSING_REQUIRED, OK, variant_record
+from lotwatch.functions.records import MALFORMED, MISSING_REQUIRED, OK, checked_record
 from lotwatch.schemas import FEED_FIELDS
 
 FEED_RECORD_COLUMNS = [
@@ -50,19 +50,21 @@ def explode_feed(responses: DataFrame, polled_at: str = "polled_at") -> DataFram
     exploded = responses.select(
         "*", F.posexplode(arr).alias("record_index", "_element")
     )
-    well_typed, values = variant_record(F.col("_element"), FEED_FIELDS)
+    # A generator keeps the checks below later filters and columns, so each record is checked once.
+    record = F.struct(checked_record(F.col("_element"), FEED_FIELDS).alias("_record"))
+    checked = exploded.select("*", F.inline(F.array(record)))
     status = (
-        F.when(~well_typed, MALFORMED)
-        .when(values["CarParkID"].isNull(), MISSING_REQUIRED)
+        F.when(~F.col("_record._well_typed"), MALFORMED)
+        .when(F.col("_record.CarParkID").isNull(), MISSING_REQUIRED)
         .otherwise(OK)
     )
-    typed = exploded.select(
+    typed = checked.select(
         "*",
-        *[values[name].alias(name) for name, _ in FEED_FIELDS],
+        *[F.col(f"_record.{name}").alias(name) for name, _ in FEED_FIELDS],
         F.col(polled_at).alias("timestamp"),
         status.alias("record_status"),
         F.to_json(F.col("_element")).alias("record_text"),
-    ).drop("_element")
+    ).drop("_element", "_record")
     lat, lon = C.location_coordinates("Location")
     return typed.withColumn("Latitude", lat).withColumn("Longitude", lon)
 
