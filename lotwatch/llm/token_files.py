@@ -13,9 +13,11 @@ or ran twice are named by no row and are never read.
 
 from __future__ import annotations
 
+import json
 import os
-import re
+import string
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,39 +29,78 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lotwatch.llm.words import text_slices
+from lotwatch.llm.words import WHITE_SPACE, text_buffers, text_slices
 from lotwatch.session import new_run_folder
 from lotwatch.sources.tables import read_table
 
 END_ID = 2
 CACHE_UNITS = 400_000
 READ_IDS = 1 << 20
-# White space and the word after it. A tokenizer that splits at white space treats units alike
-# wherever they stand.
-UNIT = re.compile(r"\s*\S+|\s+")
-# Separators that not every pattern library counts as white space.
-UNCLEAR = re.compile("[\x1c-\x1f]")
+LETTERS = np.array([chr(b).isalpha() and b < 0x80 for b in range(256)])
+# Last bytes of characters that are not white space in any pattern library.
+SOLID = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0x8B, 0x9F), *range(0xA1, 0xA8), *range(0xAA, 0xAF),
+                                 *range(0xB0, 0xC0)])
 
 
 class Encoder:
-    """Encodes texts with a byte-level tokenizer, each distinct unit only once."""
+    """Encodes texts with a byte-level tokenizer, each distinct unit only once.
+
+    A unit is white space and the word after it. A tokenizer that splits at white space treats units
+    alike wherever they stand. The usual byte-level pattern also splits between a letter and a
+    punctuation mark, so there the marks after a word are a unit of their own.
+    """
 
     def __init__(self, tokenizer_json: str, dtype: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.dtype = dtype
+        self.code = np.dtype(dtype).char
         self.units: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Packed ids of each text, the same as for encoding it as a whole."""
+        self.earlier: dict[str, bytes] = {}
+        rules = json.loads(tokenizer_json)
+        pattern = rules["pre_tokenizer"] or {}
+        splits_at_marks = (
+            rules["normalizer"] is None and pattern.get("type") == "ByteLevel"
+            and pattern.get("use_regex", True) and not pattern["add_prefix_space"]
+        )
+        # Added tokens are found before any splitting, so no unit may begin within one.
+        whole = set("".join(token["content"] for token in rules["added_tokens"]).encode())
+        self.white = np.isin(np.arange(256), list(set(WHITE_SPACE) - whole))
+        self.marks = np.isin(np.arange(256), list(set(string.punctuation.encode()) - whole)) & splits_at_marks
+
+    def _starts(self, data: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """First byte of each unit. Every text that isn't empty begins one."""
+        padded = np.append(np.zeros(2, np.uint8), data)
+        lead, last = padded[:-2], padded[1:-1]
+        # Of the characters of two bytes, those from U+00C0 are no white space, and those up to U+027F
+        # are letters but for the signs of multiplication and division.
+        solid = SOLID[last] | ((lead >= 0xC3) & (lead < 0xE0))
+        letter = LETTERS[last] | ((lead == 0xC3) & (last != 0x97) & (last != 0xB7)) | ((lead > 0xC3) & (lead < 0xCA))
+        begins = (self.white[data] & solid) | (self.marks[data] & letter)
+        begins[at[:-1][np.diff(at) > 0]] = True
+        return np.flatnonzero(begins)
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Packed ids of each text, the same as for encoding it as a whole; null is empty."""
         if len(self.units) > CACHE_UNITS:
-            self.units.clear()
-        split = [[text] if UNCLEAR.search(text) else UNIT.findall(text) for text in texts]
-        new = list(set().union(*split).difference(self.units))
+            # Units that are met again move on; the others are forgotten the next time.
+            self.units, self.earlier = {}, self.units
+        data, at = text_buffers(texts)
+        starts = self._starts(data, at)
+        units = pa.Array.from_buffers(
+            pa.large_string(), len(starts), [None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)]
+        ).dictionary_encode()
+        distinct = units.dictionary.to_numpy(zero_copy_only=False).tolist()
+        unmet = [unit for unit in distinct if unit not in self.units]
+        self.units.update((unit, self.earlier[unit]) for unit in unmet if unit in self.earlier)
+        new = [unit for unit in unmet if unit not in self.earlier]
         for unit, found in zip(
             new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True
         ):
-            self.units[unit] = np.array(found.ids, self.dtype).tobytes()
-        return [b"".join(map(self.units.__getitem__, units)) for units in split]
+            self.units[unit] = array(self.code, found.ids).tobytes()
+        ids = pa.array([self.units[unit] for unit in distinct], pa.large_binary()).take(units.indices)
+        _, offsets, packed = ids.buffers()
+        ends = np.frombuffer(offsets, np.int64)[np.searchsorted(starts, at)].tolist()
+        packed = memoryview(packed or b"")
+        return [bytes(packed[first:end]) for first, end in zip(ends, ends[1:])]
 
 
 @lru_cache(maxsize=1)
@@ -79,7 +120,7 @@ def _write(folder: str, tokenizer_json: str, dtype: str, end_id: int):
         lengths, documents = [], []
         with store.open_output_stream(f"{path}/{name}.ids") as out:
             for batch in text_slices(batches):
-                for ids in encoder.encode(batch["text"].fill_null("").to_pylist()):
+                for ids in encoder.encode(batch["text"]):
                     out.write(ids + end)
                     lengths.append((len(ids) + len(end)) // len(end))
                 documents.append(batch["doc_id"].fill_null(-1).to_numpy())

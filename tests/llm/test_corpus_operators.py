@@ -1,16 +1,19 @@
 """Corpus operators against brute-force versions and exact round trips, odd rows included."""
 
 import os
+import random
 import re
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from lotwatch.llm import token_files
 from lotwatch.llm.components import connected_components
 from lotwatch.llm.contamination import find_items, words_hit
 from lotwatch.llm.language import identify_languages, train_language_model
@@ -214,6 +217,23 @@ def test_token_files_give_back_what_whole_texts_encode_to(spark):
         at += len(ids)
 
 
+def test_a_word_is_encoded_once_whatever_mark_follows(monkeypatch):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoder = token_files.Encoder(tokenizer.to_str(), "<u2")
+    encoder.encode(pa.array([f" word{mark}" for mark in ["", ".", ",", "!", "?!", "'s"]]))
+    assert sorted(encoder.units) == [" word", "!", "'s", ",", ".", "?!"]
+
+    # Made-up texts of pieces that patterns may split in unexpected places.
+    pieces = [*" \n\t\x1c\x85\xa0\u2003\u3000aéñß×÷,.'<|>1²Ⅷ”中か\u0301", "  ", "'s", "'t", "<|endoftext|>", "the"]
+    rng = random.Random(6)
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(5000)] + [None]
+    monkeypatch.setattr(token_files, "CACHE_UNITS", 1000)
+    for first in range(0, len(texts), 500):
+        own = texts[first : first + 500]
+        for text, ids in zip(own, encoder.encode(pa.array(own)), strict=True):
+            assert np.frombuffer(ids, "<u2").tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
 def test_search_equals_all_inner_products(spark):
     rng = np.random.default_rng(3)
     vectors = np.round(rng.normal(size=(300, 6)), 1)
