@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwatch.llm.words import SPACED, hash_order, mix, span_hashes, text_buffers, text_slices
+from lotwatch.llm.words import SLICE_BYTES, SPACED, hash_order, mix, span_hashes, text_buffers, text_slices
 from lotwatch.sources.tables import read_table
 
 LENGTH = 50
@@ -34,6 +34,9 @@ REACH = LENGTH - ANCHOR + 1
 PIECE = 1 << 16
 ROWS = 1 << 14
 BUCKET_BYTES = 4 << 20
+# Text that a task packs for the buckets at once. More compresses better, as each gets a longer piece.
+PACKED_BYTES = 32 << 20
+ROWS_BYTES = 8 << 20
 # Strings that a bucket sorts at once.
 STRINGS = 1 << 20
 # Anchors fall into cells by their lowest bits. A cell with more than this share of all text is common.
@@ -41,7 +44,8 @@ CELLS = 1 << 20
 COMMON_SHARE = 1e-5
 SAMPLE_BYTES = 16 << 20
 NO_ID = np.iinfo(np.int64).max
-CODEC = pa.Codec("zstd", 9)
+CODEC = pa.Codec("zstd", 6)
+TEXT_CODEC = pa.Codec("zstd", 1)
 
 PLACES = (("ids", "<i8"), ("texts", "<i8"), ("starts", "<i4"), ("counts", "<i4"))
 PACKED = "bucket int, segments int, size long, packed binary, known boolean"
@@ -115,8 +119,9 @@ def _segments(
     inside[crossing[(crossing >= 0) & (crossing < len(anchors))]] = False
     inside[-1] = False
     change = np.append(True, anchors[1:] != anchors[:-1]) if len(anchors) else anchors.astype(bool)
-    edge = np.flatnonzero(np.append(change, True) | np.append(True, inside[1:] != inside[:-1]))
-    edge = np.unique(np.append(edge, ends[ends < len(anchors)]))
+    edges = np.append(change, True) | np.append(True, inside[1:] != inside[:-1])
+    edges[ends[ends < len(anchors)]] = True
+    edge = np.flatnonzero(edges)
     starts, counts = edge[:-1], np.diff(edge)
     starts, counts = starts[inside[starts]], counts[inside[starts]]
     # Text that repeats itself can keep one anchor for long.
@@ -146,26 +151,43 @@ def _unpacked(row: dict) -> tuple[Segments, bytes]:
     return Segments(*columns), whole[at:]
 
 
+def _by_bucket(held: list[tuple[bytes, np.ndarray, np.ndarray, Segments]]) -> Iterator[dict]:
+    """Each bucket's segments of several texts, given their first bytes in these, in one row."""
+    if not held:
+        return
+    texts, goes, first, places = zip(*held)
+    before = np.cumsum([0, *map(len, texts)])
+    text, goes = b"".join(texts), np.concatenate(goes)
+    first = np.concatenate([own + at for own, at in zip(first, before)])
+    places = Segments(*(np.concatenate(columns) for columns in zip(*places)))
+    ends = first + places.counts + LENGTH - 1
+    order = np.argsort(goes, kind="stable")
+    for part in np.split(order, np.flatnonzero(np.diff(goes[order])) + 1) if len(order) else []:
+        own = map(text.__getitem__, map(slice, first[part].tolist(), ends[part].tolist()))
+        yield _packed(int(goes[part[0]]), places.take(part), b"".join(own))
+
+
 def _deal(buckets: int, common_bits: bytes):
     schema = pa.schema([("bucket", pa.int32()), ("segments", pa.int32()), ("size", pa.int64()),
                         ("packed", pa.binary()), ("known", pa.bool_())])
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         common = np.unpackbits(np.frombuffer(common_bits, np.uint8)).astype(bool)
+        held, size = [], 0
         for batch in text_slices(batches):
             data, at = text_buffers(batch["text"])
             first, counts, anchors = _segments(data, at, common)
             if not len(first):
                 continue
             row = np.searchsorted(at, first, side="right") - 1
-            places = Segments(batch["id"].to_numpy()[row], batch["text_hash"].to_numpy()[row], first - at[row], counts)
+            places = Segments(batch["id"].to_numpy()[row], batch["text_hash"].to_numpy()[row],
+                              (first - at[row]).astype(np.int32), counts.astype(np.int32))
             hashes = span_hashes(data, first, first + counts + LENGTH - 1, SPACED.codes)
             order = hash_order(hashes)
             heads = np.flatnonzero(np.append(True, np.diff(hashes[order]) != 0))
             lowest = np.minimum.reduceat(places.ids[order], heads)
             known = np.empty(len(first), bool)
             known[order] = places.ids[order] > np.repeat(lowest, np.diff(np.append(heads, len(order))))
-            out = []
             if known.any():
                 # Neighbouring segments that are all known are one.
                 at_known = np.flatnonzero(known)
@@ -173,15 +195,24 @@ def _deal(buckets: int, common_bits: bytes):
                                 | (first[at_known[1:]] != (first + counts)[at_known[:-1]]))
                 heads = np.flatnonzero(new)
                 merged = places.take(at_known[heads])._replace(counts=np.add.reduceat(counts[at_known], heads))
-                out.append(_packed(int(anchors[0] % np.uint64(buckets)), merged, known=True))
-            goes = (anchors % np.uint64(buckets)).astype(np.int32)
-            order = np.argsort(goes, kind="stable")
-            order = order[~known[order]]
-            text, ends = data.tobytes(), first + counts + LENGTH - 1
-            for part in np.split(order, np.flatnonzero(np.diff(goes[order])) + 1) if len(order) else []:
-                own = map(text.__getitem__, map(slice, first[part].tolist(), ends[part].tolist()))
-                out.append(_packed(int(goes[part[0]]), places.take(part), b"".join(own)))
-            yield pa.RecordBatch.from_pylist(out, schema)
+                yield _packed(int(anchors[0] % np.uint64(buckets)), merged, known=True)
+            if size + len(data) > PACKED_BYTES:
+                yield from _by_bucket(held)
+                held, size = [], 0
+            goes = (anchors[~known] % np.uint64(buckets)).astype(np.int32)
+            held.append((data.tobytes(), goes, first[~known], places.take(~known)))
+            size += len(data)
+        yield from _by_bucket(held)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out, size = [], 0
+        for row in rows(batches):
+            out.append(row)
+            size += len(row["packed"])
+            if size > ROWS_BYTES:
+                yield pa.RecordBatch.from_pylist(out, schema)
+                out, size = [], 0
+        yield pa.RecordBatch.from_pylist(out, schema)
 
     return deal
 
@@ -312,26 +343,44 @@ def _match(packed: pa.Table) -> pa.Table:
     return pa.table({"id": ids, "text_hash": hashes, "span": (starts << 32) | lengths})
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts in a form that is small to send: their number of bytes, and these compressed."""
     for batch in text_slices(batches):
         data, at = text_buffers(batch["text"])
-        removed, text = [], data.tobytes()
-        kept = []
-        for row, spans in enumerate(batch["spans"]):
-            first, end = int(at[row]), int(at[row + 1])
+        text, ends = data.tobytes(), at.tolist()
+        packed = [TEXT_CODEC.compress(text[first:end], asbytes=True) for first, end in zip(ends, ends[1:])]
+        yield pa.RecordBatch.from_arrays(
+            [batch["doc_id"], batch["id"], batch["text_hash"], pa.array(np.diff(at)), pa.array(packed, pa.binary())],
+            ["doc_id", "id", "text_hash", "n_bytes", "packed"],
+        )
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches of packed texts so that each holds about ``SLICE_BYTES`` of text, or one longer text."""
+    for batch in batches:
+        part = np.cumsum(batch["n_bytes"].to_numpy()) // SLICE_BYTES
+        edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+        yield from (batch.slice(first, end - first) for first, end in zip(edges, edges[1:]))
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _parts(batches):
+        removed, kept = [], []
+        for size, packed, spans in zip(batch["n_bytes"].to_pylist(), batch["packed"], batch["spans"]):
+            text = TEXT_CODEC.decompress(packed.as_buffer(), size, asbytes=True)
             runs: list[list[int]] = []
             if spans.is_valid and len(spans):
-                packed = np.sort(spans.values.to_numpy())
-                since = packed >> 32
-                until = np.maximum.accumulate(since + (packed & 0xFFFFFFFF))
+                places = np.sort(spans.values.to_numpy())
+                since = places >> 32
+                until = np.maximum.accumulate(since + (places & 0xFFFFFFFF))
                 heads = np.flatnonzero(np.append(True, since[1:] > until[:-1]))
                 runs = np.column_stack([since[heads], until[np.append(heads[1:], len(since)) - 1]]).tolist()
             removed.append([{"since": a, "until": b} for a, b in runs])
-            edges = [0, *(x for run in runs for x in run), end - first]
-            kept.append(b"".join(text[first + a : first + b] for a, b in zip(edges[::2], edges[1::2])))
+            edges = [0, *(x for run in runs for x in run), size]
+            kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
         spans = pa.list_(pa.struct([("since", pa.int64()), ("until", pa.int64())]))
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(np.diff(at)), pa.array(removed, spans), pa.array(kept, pa.binary())],
+            [batch["doc_id"], batch["n_bytes"], pa.array(removed, spans), pa.array(kept, pa.binary())],
             ["doc_id", "n_bytes", "removed", "kept"],
         )
 
@@ -353,7 +402,13 @@ def remove_common_strings(documents: DataFrame) -> DataFrame:
         doc_id.alias("doc_id"), F.coalesce(doc_id, F.lit(int(NO_ID))).alias("id"),
         F.when(doc_id.isNull(), text_hash).otherwise(text_hash.bitwiseAND(0xFFFFFFFF)).alias("text_hash"), "text",
     )
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    most, size = (
+        texts.groupBy("id").agg(F.count("*").alias("texts"), F.sum(F.octet_length("text")).alias("size"))
+        .agg(F.coalesce(F.max("texts"), F.lit(0)), F.coalesce(F.sum("size"), F.lit(0))).first()
+    )
+    if most <= 1:
+        # The id alone tells texts apart, and every segment is smaller without a hash.
+        texts = texts.withColumn("text_hash", F.lit(0).cast("long"))
     common = np.packbits(_common_cells(texts, size)).tobytes()
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spans = (
@@ -362,7 +417,8 @@ def remove_common_strings(documents: DataFrame) -> DataFrame:
         .groupBy("bucket").applyInArrow(_match, SPANS)
         .groupBy("id", "text_hash").agg(F.collect_list("span").alias("spans"))
     )
-    return texts.join(spans, ["id", "text_hash"], "left").select("doc_id", "text", "spans").mapInArrow(
+    packed = texts.mapInArrow(_pack_texts, "doc_id long, id long, text_hash long, n_bytes long, packed binary")
+    return packed.join(spans, ["id", "text_hash"], "left").select("doc_id", "n_bytes", "packed", "spans").mapInArrow(
         _cut, "doc_id long, n_bytes long, removed array<struct<since:long,until:long>>, kept binary"
     )
 

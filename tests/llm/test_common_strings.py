@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from lotwatch.llm import common_strings
@@ -69,6 +70,31 @@ def test_many_strings_are_compared_in_parts_with_the_same_result(monkeypatch):
     assert found() == whole
 
 
+def test_a_task_sends_each_bucket_the_segments_of_all_its_texts_at_once(monkeypatch):
+    batches = [
+        pa.RecordBatch.from_pydict({"id": [i], "text_hash": [0], "text": [" ".join(sentence(i, 400))]}) for i in range(8)
+    ]
+
+    def sent():
+        nothing_common = np.packbits(np.zeros(common_strings.CELLS, bool)).tobytes()
+        rows = [row for out in common_strings._deal(3, nothing_common)(iter(batches)) for row in out.to_pylist()]
+        segments = set()
+        for row in rows:
+            places, text = common_strings._unpacked(row)
+            ends = np.cumsum(places.counts + common_strings.LENGTH - 1).tolist()
+            texts = [text[first:end] for first, end in zip([0, *ends], ends)]
+            segments.update(zip(places.ids.tolist(), places.starts.tolist(), texts, strict=True))
+        return [row["bucket"] for row in rows], segments
+
+    buckets, whole = sent()
+    assert sorted(buckets) == [0, 1, 2]
+    assert all(batches[i]["text"][0].as_py().encode()[start:].startswith(text) for i, start, text in whole)
+    monkeypatch.setattr(common_strings, "PACKED_BYTES", 1)
+    monkeypatch.setattr(common_strings, "ROWS_BYTES", 1)
+    buckets, parts = sent()
+    assert len(buckets) == 24 and parts == whole
+
+
 def test_odd_and_missing_rows(spark):
     rows = remove_common_strings(odd_documents(spark)).collect()
     assert len(rows) == 9
